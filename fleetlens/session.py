@@ -6,7 +6,6 @@ itself before it plans anything.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,9 +58,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new folder under :func:`shared_dir` for one run of a writing job."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, not yet existing path under :func:`shared_dir` for one write of a job."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

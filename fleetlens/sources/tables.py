@@ -7,6 +7,8 @@ Tables are Parquet, one file or folder per table under a common root.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -47,3 +49,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a file stream.
+
+    A table stored as a folder of Parquet files is streamed from that folder,
+    so each new file becomes new input. A table stored as a single file is
+    streamed from its parent folder with a file-name filter.
+    """
+    if name not in SCHEMAS:
+        raise ValueError(f"unknown table {name!r}")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.replace("file:", "", 1)
+    if (local.startswith("/") or "://" not in path) and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
