@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetlens.session import configure
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -21,6 +23,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    configure(session)
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         path = tempfile.mkdtemp(prefix="fleetlens-tests-")
         session.sparkContext.setCheckpointDir(path)
