@@ -63,3 +63,46 @@ def test_ingest_counters_stream_matches_batch(spark, data_root, scratch):
     rejected = batch["too_large"] + batch["bad_json"] + batch["missing_ts"] + batch["bad_ts"]
     assert (got["bytes_received"], got["messages_decoded"], got["rejected"]) == (
         batch["bytes_received"], batch["messages_decoded"], rejected)
+
+
+def test_stream_window_mean_restart_matches_batch(spark, data_root, scratch):
+    from fleetlens.plans import windows
+    from fleetlens.streaming.windows import stream_window_agg
+
+    source = f"{data_root}/odd"
+    link_rest(source, scratch, ["peer_connections"])
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    split_copy(source, scratch, "node_logs", 3, 2)
+    stream_window_agg(spark, scratch, out=out, checkpoint=ck, max_files_per_trigger=1)
+    split_copy(source, scratch, "node_logs", 3, 3)
+    streamed = stream_window_agg(spark, scratch, out=out, checkpoint=ck, max_files_per_trigger=1)
+    assert rows_of(streamed) == rows_of(windows.window_mean(spark, source))
+
+
+def test_stream_anchored_windows_match_batch_closed_windows(spark, scratch):
+    import datetime as dt
+    import json
+
+    from fleetlens.operators.windows import profiling_samples, window_agg
+    from fleetlens.sources.tables import read_table
+    from fleetlens.streaming.windows import stream_window_agg_first
+    from tests.helpers import write_tables
+
+    base = dt.datetime(2024, 1, 1)
+    conns = [(1, "a:1", "P", base, False, None, None, None, None, None, None)]
+    # Made-up profiling payloads arriving in time order, in two files.
+    times = [3, 7, 13, 13.5, 14, 18, 50, 51, 75, 130]
+    logs = [(i, base + dt.timedelta(seconds=s), json.dumps(
+        {"msg": "tracing.profiling", "target": "t", "name": "n", "time": str(10 * (i + 1))}), 1)
+        for i, s in enumerate(times)]
+    write_tables(spark, scratch, peer_connections=conns)
+    import os
+    folder = os.path.join(scratch, "node_logs.parquet")
+    for part, chunk in enumerate([logs[:5], logs[5:]]):
+        spark.createDataFrame(chunk, "id long, created_at timestamp, logs string, peer_connection_id long") \
+            .coalesce(1).write.mode("append").parquet(folder)
+        got = stream_window_agg_first(spark, scratch, kind="median", interval_s=10,
+                                      out=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    batch = window_agg(profiling_samples(read_table(spark, scratch, "node_logs"), read_table(spark, scratch, "peer_connections")),
+                       "median", 10, origin="first", closed_only=True)
+    assert rows_of(got) == rows_of(batch)
