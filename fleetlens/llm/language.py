@@ -22,6 +22,7 @@ from fleetlens.llm.words import blocks, text_bytes
 WINDOW, WIDTHS, EMBEDDED, FILTERS = 252, (2, 3, 4), 8, 12
 OVERLAP = max(WIDTHS) - 1
 UNKNOWN = "und"
+LEAST_STEPS = 500  # of training, however few texts there are
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,9 @@ def _fit(windows: np.ndarray, label: np.ndarray, languages: list[str], epochs: i
     ]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     share = len(label) / (len(languages) * np.bincount(label, minlength=len(languages)))
-    step = 0
-    for _ in range(epochs):
-        for chosen in np.array_split(random.permutation(len(windows)), max(1, len(windows) // batch)):
+    step, batches = 0, max(1, len(windows) // batch)
+    for _ in range(max(epochs, LEAST_STEPS // batches)):
+        for chosen in np.array_split(random.permutation(len(windows)), batches):
             step += 1
             slopes = _slopes(values, windows[chosen], label[chosen], share)
             for i, slope in enumerate(slopes):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, lines, minhash, mixing, pieces
+from fleetlens.llm import language, licences, lines, minhash, mixing, neighbours, pieces, quality, vectors
 from fleetlens.session import configure
 
 
@@ -34,6 +34,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
 
 
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.find_licences(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    model = quality.train_quality_model(docs, _table(spark, tables_dir, "labels").filter(~in_fold(5, 0)))
+    return quality.score_quality(docs, model).select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     return pieces.encode_texts(_table(spark, tables_dir, "documents"), piece_model())
