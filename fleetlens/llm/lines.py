@@ -130,7 +130,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("row"),
         F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"),
     )
-    joined = packed.alias("r").join(gone.alias("n"), same_doc[0] & same_doc[1], "left").select("row", "lines", "gone")
+    # The deleted lines grow with the corpus, so the join is planned for that at every size.
+    joined = packed.alias("r").join(gone.hint("merge").alias("n"), same_doc[0] & same_doc[1], "left").select("row", "lines", "gone")
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.array_join("lines", "\n")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
