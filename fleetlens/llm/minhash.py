@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.grouping import gathered
 from fleetlens.llm.storage import stored
 from fleetlens.llm.words import blocks, mix, word_hashes
 from fleetlens.operators.graph import connected_components
@@ -28,6 +29,8 @@ from fleetlens.operators.graph import connected_components
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares no band with a chance of 5e-5
 SIMILARITY = 0.8
+PICKED = 2  # documents that all others of a bucket are compared with at a time
+BLOCK = 384  # documents of a bucket that one block of comparisons takes from each side
 
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -162,6 +165,76 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _links_in_block(rows: pa.Table, similarity: float) -> pa.RecordBatch:
+    """One link for every two components that similar documents of a bucket connect."""
+    bucket, ids, component = (rows[name].to_numpy() for name in ("part", "doc_id", "component"))
+    texts = rows["text"].combine_chunks()
+    parts = [(first, weighted_shingles(some)) for first, some in blocks(texts)]
+    row = np.concatenate([r + first for first, (r, _, _) in parts])
+    shingle, count = (np.concatenate([p[i] for _, p in parts]) for i in (1, 2))
+    size = np.bincount(row, count, len(ids)).astype(np.float32)
+    # The n-th occurrence of a shingle counts as an element of its own, so shared weights are shared elements.
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    row, element = np.repeat(row, count), mix(np.repeat(shingle, count) + nth.astype(np.uint64) * _STEP)
+    order = np.argsort(element)
+    row, element = row[order], element[order]
+    first = np.flatnonzero(np.concatenate([[True], element[1:] != element[:-1]]))
+    spread = np.diff(np.append(first, len(element)))
+    common = np.repeat(spread > 1, spread)
+    column = np.repeat(np.cumsum(spread > 1) - 1, spread)[common]
+    row = row[common]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        begin, end = np.searchsorted(column, (low, low + 4096))
+        held = np.zeros((len(ids), 4096), np.float32)
+        held[row[begin:end], column[begin:end] - low] = 1
+        shared += held @ held.T
+    similar = shared >= np.float32(similarity) * (size[:, None] + size - shared) - 1e-3
+    left, right = np.nonzero(similar & (bucket[:, None] == bucket) & (component[:, None] < component))
+    _, one = np.unique(np.stack([component[left], component[right]]), axis=1, return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(ids[left[one]]), pa.array(ids[right[one]])], ["src", "dst"])
+
+
+def _all_links(open_buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Compare all documents of a bucket that are in different components, block by block."""
+    sizes = open_buckets.groupBy("band").agg(F.ceil(F.count("doc_id") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = open_buckets.join(sizes, "band").select("band", "doc_id", "component", own.alias("own"), other.alias("other"))
+    part = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    rows = placed.select(part.alias("part"), "doc_id", "component").join(texts, "doc_id").select("part", "doc_id", "component", "text")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(
+        lambda batches: gathered(batches, BLOCK // 2, lambda part: _links_in_block(part, similarity)), "src long, dst long"
+    )
+
+
+def _links_in_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect all similar documents which share a bucket of ``(band, doc_id)``."""
+    ids = members.select("doc_id").distinct()
+    texts = stored(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    links = texts.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst")).limit(0)
+    groups = ids.select("doc_id", F.col("doc_id").alias("component"))
+    rows, before, turn = members.count(), float("inf"), 0
+    while True:
+        grouped = stored(members.join(groups, "doc_id"), "grouped-buckets")
+        parts = grouped.groupBy("band", "component").agg(F.count("doc_id").cast("double").alias("n"))
+        apart = parts.groupBy("band").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("pairs")).filter("pairs > 0")
+        left = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
+        if not left:
+            return links
+        open_buckets = grouped.join(apart.select("band"), "band")
+        if turn and (left <= rows or left > before / 2):
+            return links.union(_all_links(open_buckets, texts, similarity))
+        picked = F.array(*[F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn * PICKED + i))) for i in range(PICKED)])
+        picked = open_buckets.groupBy("band").agg(F.array_distinct(picked).alias("picked"))
+        pairs = open_buckets.join(picked, "band").select("doc_id", "component", F.explode("picked").alias("p"))
+        pairs = pairs.filter("component != p.component").select("doc_id", F.col("p.doc_id").alias("other"))
+        pairs = stored(pairs.select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")).distinct(), "pairs")
+        links = stored(links.union(_compared(pairs, texts).filter(F.col("similarity") >= similarity).select("src", "dst")), "links")
+        groups = connected_components(ids.select(F.col("doc_id").alias("id")), links).withColumnRenamed("id", "doc_id")
+        before, turn = left, turn + 1
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group documents whose texts are near-duplicates.
 
@@ -174,10 +247,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     are left out. An empty table gives an empty result.
 
     Documents with equal words are joined first, so a group of copies costs one
-    signature in the search. In every band bucket the others are compared with
-    its smallest document; what remains apart is compared pairwise, unless the
-    known distances to that document already rule a link out (Jaccard distance
-    obeys the triangle inequality). Links and groups stay in tables throughout.
+    signature in the search. In every band bucket the others are then compared
+    with a few documents picked at random. Most of a large group hangs together
+    after that, and only documents of one bucket that are still apart are
+    compared with each other, in blocks; no group is ever written out as all
+    its pairs.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     signed = stored(
@@ -193,28 +267,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     equal = stored(signed.select("doc_id", *content).join(copies, content).filter("doc_id > first_id").select(F.col("doc_id").alias("src"), F.col("first_id").alias("dst")), "equal-texts")
     singles = signed.join(equal.select(F.col("src").alias("doc_id")), "doc_id", "left_anti")
     buckets = singles.select("doc_id", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last").drop("last")
-    members = stored(buckets.join(leaders, "band"), "buckets")
-    to_leader = stored(
-        _compared(stored(members.filter("doc_id > leader").select(F.col("doc_id").alias("src"), F.col("leader").alias("dst")).distinct(), "leader-pairs"), texts),
-        "leader-links",
-    )
-    links = to_leader.filter(F.col("similarity") >= similarity).select("src", "dst")
-    groups = stored(connected_components(members.select(F.col("doc_id").alias("id")), links), "groups")
-
-    apart = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").join(
-        to_leader.select(F.col("src").alias("doc_id"), F.col("dst").alias("leader"), "similarity"), ["doc_id", "leader"], "left"
-    )
-    apart = apart.select("band", "doc_id", "component", (1 - F.coalesce("similarity", F.lit(1.0))).alias("distance"))
-    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    apart = stored(apart.join(mixed, "band"), "mixed-buckets")
-    other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance")])
-    rest = stored(
-        apart.filter("distance > 0").join(other.filter("other_distance > 0"), "band")
-        .filter((F.col("component") < F.col("other_component")) & (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - similarity + 1e-9))
-        .select(F.col("doc_id").alias("src"), F.col("other_doc_id").alias("dst")).distinct(),
-        "other-pairs",
-    )
-    more = _compared(rest, texts).filter(F.col("similarity") >= similarity).select("src", "dst")
-    found = connected_components(texts.select(F.col("doc_id").alias("id")), equal.union(links).union(more))
+    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("band")
+    members = stored(buckets.join(shared, "band"), "buckets")
+    links = stored(_links_in_buckets(members, texts, similarity), "links")
+    found = connected_components(texts.select(F.col("doc_id").alias("id")), equal.union(links))
     return found.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
