@@ -23,6 +23,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -228,7 +229,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
                 values.extend(coded or ())
                 offsets[i + 1] += offsets[i]
             missing = pa.array([x is None for x in ids], pa.bool_())
-            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(memoryview(values)), mask=missing)
+            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.array(values, np.int32)), mask=missing)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(texts)), pa.array([x if x is None else len(x) for x in ids], pa.int32()), tokens, pa.array(exact, pa.bool_())],
                 ["doc_id", "n_tokens", "tokens", "exact"],
