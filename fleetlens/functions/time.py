@@ -51,7 +51,13 @@ def rfc3339_to_timestamp(text: Column) -> Column:
     Returns null for text that is not RFC 3339 (including leap seconds and a
     space instead of 'T').
     """
-    return F.when(text.rlike(RFC3339), F.upper(text).try_cast("timestamp"))
+    # Spark's own cast knows offsets up to 18 hours only, so the local time is read as UTC and moved.
+    parts = F.upper(text)
+    local = F.regexp_replace(parts, r"(Z|[+-][0-9]{2}:[0-9]{2})$", "Z").try_cast("timestamp")
+    sign = F.when(F.substring(parts, -6, 1) == "-", 1).otherwise(-1)
+    hours, minutes = F.substring(parts, -5, 2).try_cast("int"), F.substring(parts, -2, 2).try_cast("int")
+    moved = F.timestamp_micros(F.unix_micros(local) + sign * (hours * 60 + minutes).cast("long") * 60_000_000)
+    return F.when(text.rlike(RFC3339), F.when(parts.endswith("Z"), local).when((hours < 24) & (minutes < 60), moved))
 
 
 def naive_to_timestamp(text: Column) -> Column:

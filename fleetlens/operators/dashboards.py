@@ -92,7 +92,7 @@ def series_summary(series: DataFrame, keys: list[str], value: str, order: list[s
         F.min(value).alias("min"),
         F.max(value).alias("max"),
         F.avg(value).alias("avg"),
-        F.sum(value).alias("total"),
+        F.sum(F.col(value).cast("decimal(38,0)")).try_cast("bigint").alias("total"),
         F.max(F.struct(*order, F.col(value).alias("v")))["v"].alias("current"),
     )
 

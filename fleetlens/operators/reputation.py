@@ -228,7 +228,7 @@ def reputation_received_summary(logs: DataFrame, connections: DataFrame, now, ma
     )
 
 
-def approx_distinct_remote_peers(logs: DataFrame, connections: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_remote_peers(logs: DataFrame, connections: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate distinct remote peers each reporter ever rated, with exact snapshot counts.
 
     Each snapshot contributes exactly one row at position 0 (or one null row
@@ -240,7 +240,7 @@ def approx_distinct_remote_peers(logs: DataFrame, connections: DataFrame, rsd: f
         states.select("reporting_peer", keys.alias("pos", "remote_peer"))
         .groupBy("reporting_peer")
         .agg(
-            F.approx_count_distinct("remote_peer", rsd).cast("double").alias("remote_peers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("remote_peer", precision)).cast("double").alias("remote_peers"),
             F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("snapshots"),
             F.count("remote_peer").alias("entries"),
         )

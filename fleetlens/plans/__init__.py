@@ -3,8 +3,6 @@
 Every job takes ``(spark, tables_dir)`` plus keyword parameters, applies the
 session settings it relies on, reads the tables it needs with their declared
 schemas and returns a DataFrame (jobs that write also return what they wrote,
-read back). Parameter defaults evaluate reports at ``AS_OF``, the end of the
-period the stored telemetry covers; pass ``now`` to evaluate at another time.
+read back). Reports at a time or over a range take it as an argument: a default
+would leave out later data without a word.
 """
-
-AS_OF = "2026-11-04 00:00:00"

@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import dashboards as op
-from fleetlens.plans import AS_OF
 from fleetlens.plans.common import Tables
 
-DAY_START = "2026-11-02 00:00:00"
-PREFIX = "198.51.100.1"
 
 
-def round_series(spark: SparkSession, tables_dir: str, ip_prefix: str = PREFIX, start=DAY_START,
-                 end=AS_OF) -> DataFrame:
+def round_series(spark: SparkSession, tables_dir: str, *, ip_prefix: str, start,
+                 end) -> DataFrame:
     """Voting rounds of matching nodes over a closed range."""
     t = Tables(spark, tables_dir)
     return op.round_series(t.node_logs, t.peer_connections, ip_prefix, start, end)
 
 
-def peer_count_series(spark: SparkSession, tables_dir: str, ip_prefix: str = PREFIX, start=DAY_START,
-                      end=AS_OF) -> DataFrame:
+def peer_count_series(spark: SparkSession, tables_dir: str, *, ip_prefix: str, start,
+                      end) -> DataFrame:
     """Peer counts of matching nodes over a closed range."""
     t = Tables(spark, tables_dir)
     return op.peer_count_series(t.node_logs, t.peer_connections, ip_prefix, start, end)
@@ -33,7 +30,7 @@ def node_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def span_time_series(spark: SparkSession, tables_dir: str, target: str = "txpool", name: str = "author_block",
-                     start=DAY_START, end=AS_OF) -> DataFrame:
+                     *, start, end) -> DataFrame:
     """One span's time in microseconds over a closed range."""
     return op.span_time_series(Tables(spark, tables_dir).node_logs, target, name, start, end)
 
@@ -48,7 +45,7 @@ def profiling_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.profiling_spans(Tables(spark, tables_dir).node_logs)
 
 
-def series_summary(spark: SparkSession, tables_dir: str, start=DAY_START, end=AS_OF) -> DataFrame:
+def series_summary(spark: SparkSession, tables_dir: str, *, start, end) -> DataFrame:
     """Legend statistics of each connection's peer-count series."""
     t = Tables(spark, tables_dir)
     return op.peer_count_summary(t.node_logs, t.peer_connections, start, end)

@@ -68,12 +68,19 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, sessions: DataFrame, b
     Layout: ``claims/`` identity-bearing frames, ``connections/batch_id=N``
     connection snapshots, ``logs/`` accepted logs partitioned by event date,
     ``rejects/`` refused frames with their reason. Frames already stored under
-    the same ``(connection_id, seq)`` are skipped, so running a batch again
+    the same ``(connection_id, seq)`` are skipped, and frames whose session is
+    not known yet wait in ``pending/`` for the next batch, so running a batch again
     (a replay after a restart) adds nothing. Writes go claims, then the
     connection snapshot, then logs: a batch cut short is completed by its
     replay.
     """
     known = sessions.select("connection_id").distinct()
+    pending_path = f"{store}/pending"
+    if exists(spark, pending_path):
+        earlier = spark.read.parquet(pending_path).filter(F.col("batch_id") < batch_id)
+        waiting = earlier.filter(F.col("batch_id") == earlier.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+        frames = frames.unionByName(waiting)
+    write_batch(frames.join(known, "connection_id", "left_anti"), pending_path, batch_id)
     frames = frames.join(known, "connection_id", "left_semi")
     classified = op.classify_frames(frames)
     logs_path, rejects_path = f"{store}/logs", f"{store}/rejects"
@@ -95,7 +102,9 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, sessions: DataFrame, b
         last = snapshots.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         if last is not None:
             previous = snapshots.filter(F.col("batch_id") == last).drop("batch_id")
-            touched = sessions.join(frames.select("connection_id").distinct(), "connection_id", "left_semi")
+            # Sessions that are new since the last batch become connections even without frames.
+            seen = frames.select("connection_id").union(sessions.select("connection_id").join(previous.select(F.col("id").alias("connection_id")), "connection_id", "left_anti"))
+            touched = sessions.join(seen.distinct(), "connection_id", "left_semi")
     identities = op.session_identities(touched, spark.read.parquet(claims_path))
     write_batch(op.upsert_connections(previous, touched, identities), conns_path, batch_id)
 

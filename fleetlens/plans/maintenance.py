@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import to_utc_text
 from fleetlens.operators import maintenance as op
-from fleetlens.plans import AS_OF
 from fleetlens.plans.common import Tables
 from fleetlens.plans.store import LOG_STORE_DDL, overwrite_partitions, read_log_store, stage, write_log_store
 from fleetlens.session import configure, run_dir
@@ -36,7 +35,7 @@ def expire_log_store(spark: SparkSession, store: str, connections: DataFrame, no
     return dates
 
 
-def expire_logs(spark: SparkSession, tables_dir: str, now=AS_OF, hours: float = op.RETENTION_HOURS) -> DataFrame:
+def expire_logs(spark: SparkSession, tables_dir: str, *, now, hours: float = op.RETENTION_HOURS) -> DataFrame:
     """Copy the logs into a date-partitioned store, expire it, return the survivors."""
     t = Tables(spark, tables_dir)
     store = run_dir(spark, "log-store")
@@ -56,7 +55,7 @@ def drop_orphan_connections(spark: SparkSession, tables_dir: str, out: str | Non
     return spark.read.schema(SCHEMAS["peer_connections"]).parquet(path).select("id", "peer_id", "audit", "created_at")
 
 
-def retention_purge(spark: SparkSession, tables_dir: str, now=AS_OF, hours: float = op.RETENTION_HOURS) -> DataFrame:
+def retention_purge(spark: SparkSession, tables_dir: str, *, now, hours: float = op.RETENTION_HOURS) -> DataFrame:
     """Expire logs, then drop connections left without logs, rewriting both tables.
 
     The log store is rewritten first (only affected dates); the connection

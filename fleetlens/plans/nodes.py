@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import EPOCH
 from fleetlens.operators import nodes as op
-from fleetlens.plans import AS_OF
 from fleetlens.plans.common import Tables
 
 
@@ -26,13 +25,13 @@ def log_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.log_stats(t.node_logs, t.peer_connections).select("peer_id", "log_type", "qty")
 
 
-def search_logs(spark: SparkSession, tables_dir: str, start=EPOCH, end=AS_OF, limit: int = op.PAGE_SIZE) -> DataFrame:
+def search_logs(spark: SparkSession, tables_dir: str, *, start=EPOCH, end, limit: int = op.PAGE_SIZE) -> DataFrame:
     """Each node's newest logs in ``(start, end)``."""
     t = Tables(spark, tables_dir)
     return op.search_logs(t.node_logs, t.peer_connections, start_time=start, end_time=end, limit=limit)
 
 
-def search_logs_by_msg(spark: SparkSession, tables_dir: str, msg: str = "system.interval", start=EPOCH, end=AS_OF,
+def search_logs_by_msg(spark: SparkSession, tables_dir: str, msg: str = "system.interval", *, start=EPOCH, end,
                        limit: int = op.PAGE_SIZE) -> DataFrame:
     """Each node's newest logs of one message type."""
     t = Tables(spark, tables_dir)
@@ -40,14 +39,14 @@ def search_logs_by_msg(spark: SparkSession, tables_dir: str, msg: str = "system.
 
 
 def search_logs_by_target(spark: SparkSession, tables_dir: str, msg: str = "tracing.profiling", target: str = "txpool",
-                          start=EPOCH, end=AS_OF, limit: int = op.PAGE_SIZE) -> DataFrame:
+                          *, start=EPOCH, end, limit: int = op.PAGE_SIZE) -> DataFrame:
     """Each node's newest profiling logs of one target."""
     t = Tables(spark, tables_dir)
     return op.search_logs(t.node_logs, t.peer_connections, msg=msg, target=target, start_time=start, end_time=end,
                           limit=limit)
 
 
-def peer_counts(spark: SparkSession, tables_dir: str, start=EPOCH, end=AS_OF, limit: int = op.PAGE_SIZE) -> DataFrame:
+def peer_counts(spark: SparkSession, tables_dir: str, *, start=EPOCH, end, limit: int = op.PAGE_SIZE) -> DataFrame:
     """Peer counts from distinct interval reports."""
     t = Tables(spark, tables_dir)
     return op.peer_counts(t.node_logs, t.peer_connections, start_time=start, end_time=end, limit=limit)

@@ -8,7 +8,6 @@ from fleetlens.functions.time import EPOCH
 from fleetlens.operators import graph
 from fleetlens.operators import reputation as op
 from fleetlens.operators.logs import known_peers
-from fleetlens.plans import AS_OF
 from fleetlens.plans.common import Tables
 
 LOOK_BACK_S = 3600
@@ -19,7 +18,7 @@ def logged_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known_peers(Tables(spark, tables_dir).peer_connections)
 
 
-def latest_network_state(spark: SparkSession, tables_dir: str, now=AS_OF, max_age_s: float = LOOK_BACK_S) -> DataFrame:
+def latest_network_state(spark: SparkSession, tables_dir: str, *, now, max_age_s: float = LOOK_BACK_S) -> DataFrame:
     """Newest network-state snapshot per reporter within the look-back."""
     t = Tables(spark, tables_dir)
     return op.latest_network_state(t.node_logs, t.peer_connections, now, max_age_s)
@@ -31,21 +30,21 @@ def peerset_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.peerset_edges(t.node_logs, t.peer_connections)
 
 
-def reputation_latest(spark: SparkSession, tables_dir: str, now=AS_OF, max_age_s: float = LOOK_BACK_S,
+def reputation_latest(spark: SparkSession, tables_dir: str, *, now, max_age_s: float = LOOK_BACK_S,
                       limit: int = 100) -> DataFrame:
     """How each node currently rates its peers."""
     t = Tables(spark, tables_dir)
     return op.reputation_latest(t.node_logs, t.peer_connections, now, max_age_s, limit)
 
 
-def reputation_logged(spark: SparkSession, tables_dir: str, now=AS_OF, max_age_s: float = LOOK_BACK_S,
+def reputation_logged(spark: SparkSession, tables_dir: str, *, now, max_age_s: float = LOOK_BACK_S,
                       limit: int = 100) -> DataFrame:
     """Latest ratings restricted to known remote peers."""
     t = Tables(spark, tables_dir)
     return op.reputation_logged(t.node_logs, t.peer_connections, now, max_age_s, limit)
 
 
-def reputation_history(spark: SparkSession, tables_dir: str, start=EPOCH, end=AS_OF, limit: int = 1000) -> DataFrame:
+def reputation_history(spark: SparkSession, tables_dir: str, *, start=EPOCH, end, limit: int = 1000) -> DataFrame:
     """Score history of every rated peer."""
     t = Tables(spark, tables_dir)
     return op.reputation_history(t.node_logs, t.peer_connections, start, end, limit).select(
@@ -53,20 +52,20 @@ def reputation_history(spark: SparkSession, tables_dir: str, start=EPOCH, end=AS
     )
 
 
-def reputation_series(spark: SparkSession, tables_dir: str, now=AS_OF, minutes: float = 60) -> DataFrame:
+def reputation_series(spark: SparkSession, tables_dir: str, *, now, minutes: float = 60) -> DataFrame:
     """Recent labelled score series between known nodes."""
     t = Tables(spark, tables_dir)
     return op.reputation_series(t.node_logs, t.peer_connections, now, minutes)
 
 
-def reputation_received_summary(spark: SparkSession, tables_dir: str, now=AS_OF,
+def reputation_received_summary(spark: SparkSession, tables_dir: str, *, now,
                                 max_age_s: float = LOOK_BACK_S) -> DataFrame:
     """How the network currently rates each peer."""
     t = Tables(spark, tables_dir)
     return op.reputation_received_summary(t.node_logs, t.peer_connections, now, max_age_s)
 
 
-def peer_network_components(spark: SparkSession, tables_dir: str, now=AS_OF, max_age_s: float = LOOK_BACK_S) -> DataFrame:
+def peer_network_components(spark: SparkSession, tables_dir: str, *, now, max_age_s: float = LOOK_BACK_S) -> DataFrame:
     """Connected groups of the current peer graph."""
     t = Tables(spark, tables_dir)
     return graph.peer_network_components(t.node_logs, t.peer_connections, now, max_age_s)

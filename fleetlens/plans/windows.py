@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import windows as op
-from fleetlens.plans import AS_OF
 from fleetlens.plans.common import Tables
 
 INTERVAL_S = 60
@@ -64,7 +63,7 @@ def approx_span_p90(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.approx_span_p90(Tables(spark, tables_dir).node_logs)
 
 
-def profiling_series(spark: SparkSession, tables_dir: str, now=AS_OF, minutes: float = 60) -> DataFrame:
+def profiling_series(spark: SparkSession, tables_dir: str, *, now, minutes: float = 60) -> DataFrame:
     """Recent profiling points per node, target and span."""
     t = Tables(spark, tables_dir)
     return op.profiling_series(t.node_logs, t.peer_connections, now, minutes)

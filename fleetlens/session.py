@@ -26,10 +26,9 @@ _ADAPTIVE = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Per-key page limits (log search and feed pages of 10,000, benchmark
-    # timing fetches of 100,000) are applied in each map task before the
-    # shuffle, so a hot node ships at most one page per task.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Per-key page limits are applied in each map task before the shuffle,
+    # whatever the page size, so a hot node ships at most one page per task.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2147483647",
 }
 
 

@@ -23,10 +23,11 @@ def frame_ingest_stream(spark: SparkSession, tables_dir: str, store: str | None
     t = Tables(spark, tables_dir)
     store = store or run_dir(spark, "ingest")
     checkpoint = checkpoint or run_dir(spark, "ingest-checkpoint")
-    sessions, base = t.node_sessions, t.peer_connections
+    base = t.peer_connections
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ingest_frames(spark, batch, sessions, base, store, batch_id)
+        # Sessions are listed again for every batch, since new ones open while the stream runs.
+        ingest_frames(spark, batch, Tables(spark, tables_dir).node_sessions, base, store, batch_id)
 
     run(stream_table(spark, tables_dir, "node_frames", max_files_per_trigger), step, checkpoint)
     return stored_logs(spark, store)

@@ -93,7 +93,7 @@ def test_reputation_latest(spark, odd):
             keys = sorted(n)
             fields = [entry_fields(n[x]) for x in keys]
             want.add((k, tuple(keys), tuple(f[0] for f in fields), tuple(f[1] for f in fields), t))
-    got = {(r[0], tuple(r[1]), tuple(r[2]), tuple(r[3]), r[4]) for r in reputation.reputation_latest(spark, folder).collect()}
+    got = {(r[0], tuple(r[1]), tuple(r[2]), tuple(r[3]), r[4]) for r in reputation.reputation_latest(spark, folder, now="2026-11-04 00:00:00").collect()}
     assert got == want
 
 

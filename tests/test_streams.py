@@ -106,3 +106,17 @@ def test_stream_anchored_windows_match_batch_closed_windows(spark, scratch):
     batch = window_agg(profiling_samples(read_table(spark, scratch, "node_logs"), read_table(spark, scratch, "peer_connections")),
                        "median", 10, origin="first", closed_only=True)
     assert rows_of(got) == rows_of(batch)
+
+
+def test_frames_wait_for_sessions_that_are_listed_later(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    link_rest(source, scratch, ["peer_connections"])
+    store, ck = f"{scratch}/store", f"{scratch}/ck"
+    split_copy(source, scratch, "node_sessions", 3, 1)
+    split_copy(source, scratch, "node_frames", 3, 2)
+    frame_ingest_stream(spark, scratch, store=store, checkpoint=ck)
+    split_copy(source, scratch, "node_sessions", 3, 3)
+    split_copy(source, scratch, "node_frames", 3, 3)
+    streamed = frame_ingest_stream(spark, scratch, store=store, checkpoint=ck)
+    assert rows_of(streamed) == rows_of(ingest.frame_ingest(spark, source))
+    assert rows_of(ingest.latest_connections(spark, store)) == rows_of(ingest.upsert_connections(spark, source))
