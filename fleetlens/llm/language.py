@@ -82,8 +82,14 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 400, wind
     Rows without a language or without a letter are left out. The sample is
     picked by a hash of the text, so reruns agree. Returns None when no row is left.
     """
-    usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).filter("lang is not null")
+    # Thinned before the window, so that its input does not grow with the corpus. The counts have one
+    # row per language, as the network has one output.
+    order = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
+    counts = rows.groupBy("lang").agg(F.count("lang").alias("n"))
+    thin = rows.withColumn("order", order).join(F.broadcast(counts), "lang").filter(F.col("order") * F.col("n") < 4 * rows_per_language)
+    usable = thin.filter(F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
     picked = usable.withColumn("place", place).filter(F.col("place") <= rows_per_language).select("lang", "text")
     sample = picked.mapInArrow(lambda batches: _sample_windows(batches, windows_per_row), "lang string, bytes binary").toArrow()
     if not sample.num_rows:
