@@ -20,13 +20,12 @@ def decode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded frames with their UTC event time or the reason they have none."""
-    decoded = op.decode_frames(Tables(spark, tables_dir).node_frames)
-    return op.stamp_event_time(decoded).select("connection_id", "seq", "status", "created_at")
+    return op.stamp_event_time(Tables(spark, tables_dir).node_frames)
 
 
 def frame_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused frame with its first failing reason."""
-    return op.frame_rejects(op.classify_frames(Tables(spark, tables_dir).node_frames))
+    return op.frame_rejects(op.frame_outcomes(Tables(spark, tables_dir).node_frames))
 
 
 def register_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,12 +36,12 @@ def register_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peer id and node metadata per session from its first identifying frame."""
     t = Tables(spark, tables_dir)
-    claims = op.identity_claims(op.decode_frames(t.node_frames))
+    claims = op.frame_claims(t.node_frames)
     return op.session_identities(t.node_sessions, claims)
 
 
 def _upserted(t: Tables) -> DataFrame:
-    claims = op.identity_claims(op.decode_frames(t.node_frames))
+    claims = op.frame_claims(t.node_frames)
     identities = op.session_identities(t.node_sessions, claims)
     return op.upsert_connections(t.peer_connections, t.node_sessions, identities)
 
@@ -58,7 +57,7 @@ def upsert_connections(spark: SparkSession, tables_dir: str, out: str | None = N
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest counters over all frames and sessions."""
     t = Tables(spark, tables_dir)
-    return op.ingest_metrics(op.classify_frames(t.node_frames), t.node_sessions)
+    return op.ingest_metrics(op.frame_outcomes(t.node_frames), t.node_sessions)
 
 
 def ingest_frames(spark: SparkSession, frames: DataFrame, sessions: DataFrame, base_connections: DataFrame,

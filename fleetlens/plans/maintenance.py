@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.time import to_utc_text
 from fleetlens.operators import maintenance as op
 from fleetlens.plans.common import Tables
-from fleetlens.plans.store import LOG_STORE_DDL, overwrite_partitions, read_log_store, stage, write_log_store
+from fleetlens.plans.store import LOG_STORE_DDL, overwrite_partitions, read_log_store, staged_by_date, write_log_store
 from fleetlens.session import configure, run_dir
 from fleetlens.sources.tables import SCHEMAS, table_path
 
@@ -26,12 +26,12 @@ def expire_log_store(spark: SparkSession, store: str, connections: DataFrame, no
     configure(spark)
     cutoff = dt.datetime.fromisoformat(to_utc_text(now)) - dt.timedelta(hours=hours)
     logs = read_log_store(spark, store).filter(F.col("event_date") <= F.lit(cutoff.date()))
-    survivors = op.expire_logs(logs, connections, now, hours)
-    removed = logs.join(survivors.select("id"), "id", "left_anti")
-    dates = [r["event_date"] for r in removed.select("event_date").distinct().collect()]
+    expired = op.expired_logs(logs, connections, now, hours)
+    dates = [r["event_date"] for r in expired.select("event_date").distinct().collect()]
     if dates:
-        staged = stage(spark, survivors.filter(F.col("event_date").isin(dates)), "expire-staging")
-        overwrite_partitions(spark, store, LOG_STORE_DDL, staged, [d.isoformat() for d in dates])
+        survivors = op.expire_logs(logs.filter(F.col("event_date").isin(dates)), connections, now, hours)
+        with staged_by_date(spark, survivors, "expire-staging") as staged:
+            overwrite_partitions(spark, store, LOG_STORE_DDL, staged, [d.isoformat() for d in dates])
     return dates
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ingest import classify_frames
+from fleetlens.operators.ingest import frame_outcomes
 from fleetlens.plans.common import Tables
 from fleetlens.plans.ingest import ingest_frames, stored_logs
 from fleetlens.session import run_dir
@@ -43,7 +43,7 @@ def ingest_counter_updates(frames_stream: DataFrame, lateness: str | None = None
     frames = frames_stream
     if lateness:
         frames = frames.withWatermark("received_at", lateness)
-    classified = classify_frames(frames)
+    classified = frame_outcomes(frames)
     return classified.agg(
         F.count(F.lit(1)).alias("frames"),
         F.coalesce(F.sum(F.when(F.col("status") != "too_large", F.col("bytes"))), F.lit(0)).cast("bigint").alias(

@@ -115,3 +115,13 @@ def test_upsert_keeps_audit_and_created_at(spark):
         "Unable to decode remote IP", "P1", True, RECEIVED)
     assert out[2]["name"] == "two"
     assert (out[3]["audit"], out[3]["peer_id"]) == (True, None)
+
+
+def test_checks_do_not_shuffle_payloads(spark, data_root):
+    from fleetlens.plans import ingest
+
+    for job in (ingest.decode_frames, ingest.frame_rejects, ingest.resolve_identity, ingest.ingest_metrics):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        # Above the first aggregate of the copies nothing refers to the payload.
+        grouped = [line for line in plan.splitlines() if "Aggregate [connection_id" in line]
+        assert grouped and not any("payload" in line or "text" in line for line in grouped)

@@ -46,3 +46,32 @@ def test_expire_is_idempotent(spark, scratch):
     again = maintenance.expire_log_store(spark, store, conns, NOW)
     assert first and again == []
     assert sorted(r["id"] for r in read_log_store(spark, store).collect()) == [10, 12]
+
+
+def test_a_busy_day_is_written_as_several_files_and_no_staging_is_left(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans.store import read_log_store, write_log_store
+    from fleetlens.session import shared_dir
+    from fleetlens.sources.tables import SCHEMAS
+
+    logs = spark.range(0, 40_000, numPartitions=16).select(
+        "id", F.lit(CUT - dt.timedelta(days=2)).alias("created_at"), F.sha2(F.col("id").cast("string"), 256).alias("logs"),
+        (F.col("id") % 2).alias("peer_connection_id"))
+    conns = spark.createDataFrame([(0, "a:1", "P", CUT, True, *[None] * 6), (1, "b:1", "Q", CUT, False, *[None] * 6)], SCHEMAS["peer_connections"])
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    store = f"{scratch}/store"
+    try:
+        write_log_store(logs, store)
+        files = len(read_log_store(spark, store).inputFiles())
+        assert maintenance.expire_log_store(spark, store, conns, NOW)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert files > 3
+    left = read_log_store(spark, store)
+    assert left.count() == 20_000 and left.filter("peer_connection_id = 1").isEmpty()
+    assert maintenance.expire_log_store(spark, store, conns, NOW) == []
+    assert not [d for d in os.listdir(shared_dir(spark).replace("file:", "")) if d.startswith("expire-staging")]
