@@ -33,7 +33,7 @@ from fleetlens.llm.words import blocks
 SPACE = "▁"
 UNIGRAM, BYTE_PAIR = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000  # about 150 MB in each worker process
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -146,8 +146,6 @@ class PieceEncoder:
         start of the second make a piece before both are absorbed; of equal
         merges the one further left comes first.
         """
-        if (left, right) in self.adjacent:
-            return self.adjacent[left, right]
         apart = True
         for a, made_a, gone_a in self.ends[left]:
             for b, made_b, gone_b in self.starts[right]:
@@ -177,10 +175,14 @@ class PieceEncoder:
                 if not any(size == 1 for _, size in pieces) and (total := best[end - 1] + missing) > best[end]:
                     best[end], last[end], before[end] = total, None, end - 1
         else:
+            known = self.adjacent.get
             for end, (i, size) in self.automaton.iter(word):
-                start = end + 1 - size
-                if last[end + 1] is None and (last[start] is None or self._stay_apart(last[start], i)):
-                    last[end + 1], before[end + 1] = i, start
+                if last[end + 1] is None:
+                    start = end + 1 - size
+                    left = last[start]
+                    apart = left is None or known((left, i))
+                    if apart or (apart is None and self._stay_apart(left, i)):
+                        last[end + 1], before[end + 1] = i, start
         ids: list[int] = []
         at = len(word)
         while at:
