@@ -3,8 +3,10 @@
 Wherever a text has a word that licence notices use, the block of words around
 it is compared with each notice: the notice serves as a raw dictionary for
 zstandard, and the better it predicts the block, the smaller the block gets.
-Notices are tried in the order of that reduction, and the first whose exact
-wording matches, up to a few differences, is confirmed.
+Notices that shrink the block are confirmed when their wording matches up to a few
+differences, none of them in a number or a word that names a licence. Of several,
+the one that explains the most words with the fewest differences counts, then the
+one with the greatest reduction.
 """
 
 from __future__ import annotations
@@ -19,33 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Notices by SPDX identifier, as their licences word them.
-NOTICES: dict[str, list[str]] = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Released under the BSD 3-Clause License",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
+from fleetlens.llm.notices import NAMES, NOTICES
+
 ANCHORS = r"(?i)licen[sc]e|permission|redistribut"
 SLACK = 0.1  # share of a notice's words that may differ
 _WORD = re.compile(r"\S+")
@@ -56,6 +33,11 @@ def _plain(word: str) -> str:
     return word.strip("\"'(),.;:*#/").lower()
 
 
+def _telling(word: str) -> bool:
+    """Whether a word decides which licence a notice names."""
+    return any(c.isdigit() for c in word) or not NAMES.isdisjoint(word.split("-"))
+
+
 class NoticeFinder:
     """Finds notices in texts; ``notices`` maps a licence to its wordings, each with a word that ``ANCHORS`` matches."""
 
@@ -76,7 +58,7 @@ class NoticeFinder:
             if kind != "equal":
                 if b == len(notice) and kind == "insert":
                     break  # words after the notice
-                if any(re.search(r"\d", w) for w in notice[a:b] + block[c:d]):
+                if any(map(_telling, notice[a:b] + block[c:d])):
                     return None
                 differ += max(b - a, d - c)
             used = d
@@ -85,23 +67,32 @@ class NoticeFinder:
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, int]]:
         """Start, end, licence, size reduction and differing words of each notice in a text, in order."""
         words = list(_WORD.finditer(text))
+        plain = [_plain(w.group()) for w in words]
         free = 0
         for at, word in enumerate(words):
             if at < free or not _ANCHOR.search(word.group()):
                 continue
-            ranked = []
+            found = []
+            alone = {}
             for licence, notice, anchor, compressor in self.notices:
-                begin = at - anchor
-                if begin >= free:
-                    block = [_plain(w.group()) for w in words[begin : begin + len(notice) + int(SLACK * len(notice))]]
-                    data = " ".join(block).encode()
-                    ranked.append((1 - len(compressor.compress(data)) / len(self.alone.compress(data)), len(notice), licence, notice, begin, block))
-            for reduction, size, licence, notice, begin, block in sorted(ranked, key=lambda r: (-r[0], -r[1], r[2])):
-                found = self._differences(notice, block)
-                if found and found[0] <= SLACK * size:
-                    free = begin + found[1]
-                    yield words[begin].start(), words[free - 1].end(), licence, reduction, found[0]
-                    break
+                begin, most = at - anchor, SLACK * len(notice)
+                if begin < free:
+                    continue
+                end = begin + len(notice) + int(most)
+                block = plain[begin:end]
+                data = " ".join(block).encode()
+                if (begin, end) not in alone:
+                    alone[begin, end] = len(self.alone.compress(data))
+                reduction = 1 - len(compressor.compress(data)) / alone[begin, end]
+                # A notice with too many words that the block lacks cannot match, which is quicker to see than its differences.
+                if reduction <= 0 or len(set(notice).difference(block)) > most:
+                    continue
+                match = self._differences(notice, block)
+                if match and match[0] <= most:
+                    found.append((len(notice) - 2 * match[0], reduction, licence, begin, begin + match[1], match[0]))
+            if found:
+                _, reduction, licence, begin, free, differ = max(found)
+                yield words[begin].start(), words[free - 1].end(), licence, reduction, differ
 
 
 @lru_cache(maxsize=4)
@@ -128,8 +119,8 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None)
     Reads ``doc_id`` and ``text``. Returns one row per notice: ``doc_id``, its
     ``start`` and ``end`` in characters, the ``licence``, the ``notice`` as
     written, the size ``reduction`` the known wording gave, and the number of
-    words that differ (``differences``). Numbers must agree exactly, so versions
-    are told apart. Texts that are null or without a notice give no row.
+    words that differ (``differences``). Numbers and words that name a licence must
+    agree exactly. Texts that are null or without a notice give no row.
     """
     frozen = tuple((licence, tuple(wordings)) for licence, wordings in (notices or NOTICES).items())
     candidates = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter(F.col("text").rlike(ANCHORS))

@@ -182,6 +182,18 @@ def test_licences_are_found_where_the_wording_matches(spark):
     assert got == [(0, "Apache-2.0"), (2, "GPL-3.0"), (2, "MIT")]
 
 
+def test_licences_that_differ_in_their_name_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    common = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        gnu.format("General", "3"): "GPL-3.0", gnu.format("Affero General", "3"): "AGPL-3.0", gnu.format("Lesser General", "3"): "LGPL-3.0",
+        gnu.format("General", "2"): "GPL-2.0", common.format("Attribution"): "CC-BY-4.0", common.format("Attribution-NoDerivatives"): "CC-BY-ND-4.0",
+        common.format("Attribution-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0", gnu.format("Unheard-of Affero General", "3"): "AGPL-3.0",
+    }
+    got = [(r["doc_id"], r["licence"]) for r in find_licences(docs_of(spark, list(texts))).orderBy("doc_id").collect()]
+    assert got == list(enumerate(texts.values()))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = docs_of(spark, ["x"]).limit(0)
     assert near_duplicates(docs).count() == remove_repeated_runs(docs).count() == find_licences(docs).count() == 0
