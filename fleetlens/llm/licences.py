@@ -6,7 +6,8 @@ zstandard, and the better it predicts the block, the smaller the block gets.
 Notices that shrink the block are confirmed when their wording matches up to a few
 differences, none of them in a number or a word that names a licence. Of several,
 the one that explains the most words with the fewest differences counts, then the
-one with the greatest reduction.
+one with the greatest reduction. Marks of comments and lists between the words do not count.
+SPDX tags name their licences themselves.
 """
 
 from __future__ import annotations
@@ -23,14 +24,32 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.notices import NAMES, NOTICES
 
-ANCHORS = r"(?i)licen[sc]e|permission|redistribut"
+ANCHORS = r"(?i)licen[sc]e|permission|redistribut|unencumbered|waived|cc0"
 SLACK = 0.1  # share of a notice's words that may differ
-_WORD = re.compile(r"\S+")
+_WORD = re.compile(r"\S*\w\S*")
 _ANCHOR = re.compile(ANCHORS)
+_ITEM = re.compile(r"\W*\w[.)]\W*")
+_BEFORE_ITEM = re.compile(r"\w{3}\W*[.:;]\W*$|^and$")
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?")
+_ID = r"\(*\w(?:[\w.+:-]*[\w+])?\)*"
+_TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
 
 
 def _plain(word: str) -> str:
-    return word.strip("\"'(),.;:*#/").lower()
+    word = re.sub(r"^https?://(www\.)?", "", word.strip("\"'`“”‘’<>(),.;:*#/").lower())
+    version = _VERSION.fullmatch(word)
+    return version[1] if version else word
+
+
+def _words(text: str) -> list[re.Match]:
+    """The words of a text without the numbers and letters of list items."""
+    words: list[re.Match] = []
+    before = ""
+    for word in _WORD.finditer(text):
+        if not (_ITEM.fullmatch(word.group()) and _BEFORE_ITEM.search(before)):
+            words.append(word)
+        before = word.group()
+    return words
 
 
 def _telling(word: str) -> bool:
@@ -45,20 +64,26 @@ class NoticeFinder:
         self.notices = []
         for licence, wordings in notices.items():
             for wording in wordings:
-                words = wording.split()
+                filled = [bool(part % 2) for part, piece in enumerate(re.split(r"[{}]", wording)) for _ in _words(piece)]
+                words = [w.group() for w in _words(re.sub(r"[{}]", "", wording))]
                 anchor = next(i for i, w in enumerate(words) if _ANCHOR.search(w))
-                known = zstandard.ZstdCompressionDict(" ".join(map(_plain, words)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.notices.append((licence, [_plain(w) for w in words], anchor, zstandard.ZstdCompressor(dict_data=known)))
+                plain = [_plain(w) for w in words]
+                self.notices.append((licence, plain, filled, anchor, self._knowing(" ".join(plain))))
         self.alone = zstandard.ZstdCompressor()
+        self.tag = self._knowing("spdx-license-identifier:")
 
-    def _differences(self, notice: list[str], block: list[str]) -> tuple[int, int] | None:
+    @staticmethod
+    def _knowing(wording: str) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def _differences(self, notice: list[str], filled: list[bool], block: list[str]) -> tuple[int, int] | None:
         """Differing words and the words of the block that the notice covers, or None where a number or name differs."""
         differ, used = 0, 0
         for kind, a, b, c, d in difflib.SequenceMatcher(None, notice, block, autojunk=False).get_opcodes():
             if kind != "equal":
                 if b == len(notice) and kind == "insert":
                     break  # words after the notice
-                if any(map(_telling, notice[a:b] + block[c:d])):
+                if not any(filled[max(a - 1, 0) : b + 1]) and any(map(_telling, notice[a:b] + block[c:d])):
                     return None
                 differ += max(b - a, d - c)
             used = d
@@ -66,15 +91,24 @@ class NoticeFinder:
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, int]]:
         """Start, end, licence, size reduction and differing words of each notice in a text, in order."""
-        words = list(_WORD.finditer(text))
+        words = _words(text)
         plain = [_plain(w.group()) for w in words]
         free = 0
         for at, word in enumerate(words):
             if at < free or not _ANCHOR.search(word.group()):
                 continue
+            tag = _TAG.search(text, word.start()) if "spdx-" in word.group().lower() else None
+            if tag and tag.start() < word.end():
+                expression, end = tag[1], tag.end()
+                while expression.endswith(")") and expression.count(")") > expression.count("("):
+                    expression, end = expression[:-1], end - 1
+                data = text[tag.start() : end].lower().encode()
+                free = next((i for i in range(at, len(words)) if words[i].start() >= end), len(words))
+                yield tag.start(), end, " ".join(expression.split()), 1 - len(self.tag.compress(data)) / len(self.alone.compress(data)), 0
+                continue
             found = []
             alone = {}
-            for licence, notice, anchor, compressor in self.notices:
+            for licence, notice, filled, anchor, compressor in self.notices:
                 begin, most = at - anchor, SLACK * len(notice)
                 if begin < free:
                     continue
@@ -87,7 +121,7 @@ class NoticeFinder:
                 # A notice with too many words that the block lacks cannot match, which is quicker to see than its differences.
                 if reduction <= 0 or len(set(notice).difference(block)) > most:
                     continue
-                match = self._differences(notice, block)
+                match = self._differences(notice, filled, block)
                 if match and match[0] <= most:
                     found.append((len(notice) - 2 * match[0], reduction, licence, begin, begin + match[1], match[0]))
             if found:
@@ -120,7 +154,9 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None)
     ``start`` and ``end`` in characters, the ``licence``, the ``notice`` as
     written, the size ``reduction`` the known wording gave, and the number of
     words that differ (``differences``). Numbers and words that name a licence must
-    agree exactly. Texts that are null or without a notice give no row.
+    agree exactly. Licences have their SPDX identifier, the GNU licences without
+    "only" or "or later"; an SPDX tag gives the expression it holds. Texts that are
+    null or without a notice give no row.
     """
     frozen = tuple((licence, tuple(wordings)) for licence, wordings in (notices or NOTICES).items())
     candidates = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter(F.col("text").rlike(ANCHORS))

@@ -194,6 +194,31 @@ def test_licences_that_differ_in_their_name_are_told_apart(spark):
     assert got == list(enumerate(texts.values()))
 
 
+def test_whole_notices_and_tags_name_their_licence(spark):
+    opening = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:\n"
+    copies = """# 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+#    in the documentation and/or other materials provided with the distribution.
+"""
+    names = "# 3. Neither the name of Mozilla nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    disclaimer = """# THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+# WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT,
+# INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+# LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+# OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    texts = {
+        opening + copies + disclaimer: "BSD-2-Clause", opening + copies + names + disclaimer: "BSD-3-Clause", opening: "LicenseRef-BSD",
+        "// SPDX-License-Identifier: (GPL-2.0-only OR MIT)\nint x;": "(GPL-2.0-only OR MIT)",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"
+        " the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+    }
+    got = [(r["doc_id"], r["licence"]) for r in find_licences(docs_of(spark, list(texts))).orderBy("doc_id").collect()]
+    assert got == list(enumerate(texts.values()))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = docs_of(spark, ["x"]).limit(0)
     assert near_duplicates(docs).count() == remove_repeated_runs(docs).count() == find_licences(docs).count() == 0
