@@ -21,14 +21,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those that no known language fits.
 
-    The languages are learned from the documents' own ``lang``. Rows that share
-    a ``doc_id`` are judged one by one.
+    The languages are learned from the documents' own ``lang``. Every row is
+    judged by itself, whether its ``doc_id`` is null or shared.
     """
     configure(spark)
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
     model = language.train_language_model(docs)
-    found = language.identify_language(docs, model).filter(F.col("has_letters") & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | F.lit(model is None)))
-    return named.join(found.select("doc_id").distinct(), "doc_id", "left_semi").filter(F.col("text").rlike(r"\p{L}")).select("row.*")
+    found = language.rows_with_language(docs, model)
+    return found.filter(F.col("has_letters") & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | F.lit(model is None))).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,12 +52,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come near their target weights."""
+    """Repeat or leave out documents so that the sources come near their target weights.
+
+    Documents without a ``doc_id`` take part like all others, told apart by their text.
+    """
     configure(spark)
-    taken = mixing.mix_sources(docs, mixing.cycled_weights(docs, (3, 1, 2))).filter("taken > 0")
-    taken = taken.groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    taken = mixing.mix_sources(docs.withColumn("doc_id", key), mixing.cycled_weights(docs, (3, 1, 2))).filter("taken > 0")
+    taken = taken.groupBy(F.col("doc_id").alias("key")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    chosen = docs.select("doc_id", row).join(stored(taken, "chosen-documents"), "doc_id")
+    chosen = docs.select(key.alias("key"), row).join(stored(taken, "chosen-documents"), "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from fleetlens.llm.words import blocks, text_bytes
 
@@ -23,6 +24,7 @@ WINDOW, WIDTHS, EMBEDDED, FILTERS = 252, (2, 3, 4), 8, 12
 OVERLAP = max(WIDTHS) - 1
 UNKNOWN = "und"
 LEAST_STEPS = 500  # of training, however few texts there are
+_FOUND = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("has_letters", BooleanType())]
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None, at_
                     pa.array(np.where(known, np.clip(total.max(axis=1), 0, 1), 0.0)),
                     pa.array(lettered),
                 ],
-                ["doc_id", "lang_pred", "score", "has_letters"],
+                [batch.schema.names[0], "lang_pred", "score", "has_letters"],
             )
 
 
@@ -202,3 +204,10 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         lambda batches: _predict(batches, model), "doc_id long, lang_pred string, score double, has_letters boolean"
     )
+
+
+def rows_with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """As :func:`identify_language`, with the whole row of ``docs`` as the struct ``row`` in place of ``doc_id``."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
+    found = StructType([rows.schema["row"], *_FOUND])
+    return rows.mapInArrow(lambda batches: _predict(batches, model), found)

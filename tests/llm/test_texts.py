@@ -241,3 +241,17 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert all(r["n_chars"] == len(r["text"]) for r in kept.values())
     docs_of(spark, texts, lang="xx").write.parquet(os.path.join(tmp_path, "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).filter("exact").count() > 0
+
+
+def test_documents_without_an_id_pass_the_language_and_mixing_stages(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    rows = [(None if i % 2 else i, " ".join(words(rng, 40)), "xx", "s", None) for i in range(40)] + [(None, "12 34", "xx", "s", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    clean = {r[:2] for r in rows[:40]}
+    known = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert known.count() == 40 and {(r["doc_id"], r["text"]) for r in known.collect()} == clean
+    mixed = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mix_to_weights(spark, known, str(tmp_path)).collect()]
+    # One source fills the whole budget, one and a half times its words, so every document is taken once or twice.
+    assert set(mixed) == clean and len(mixed) == 60
