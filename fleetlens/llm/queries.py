@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, licences, lines, minhash, mixing, neighbours, pieces, quality, vectors
-from fleetlens.session import configure
+from fleetlens.llm import clusters, filters, language, licences, lines, minhash, mixing, neighbours, pieces, quality, vectors
+from fleetlens.llm.storage import stored
+from fleetlens.session import configure, scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,16 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Documents without the passages that stand earlier in the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_runs(docs)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of application."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    with scratch_dir(spark, "filter-audit") as folder:
+        judged = filters.judged_documents(docs, labels, folder)
+        return stored(filters.audit_filters(judged, list("ABCDE")), "filter-interactions")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, by exact k-means."""
+    return clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))

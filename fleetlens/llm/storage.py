@@ -7,14 +7,16 @@ is small.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from fleetlens.session import run_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back."""
-    path = run_dir(df.sparkSession, label)
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` under the shared folder, or under ``folder``, and read it back."""
+    path = f"{folder}/{label}-{uuid.uuid4().hex[:12]}" if folder else run_dir(df.sparkSession, label)
     schema = df.schema
     df.write.parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
