@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import clusters, filters, language, licences, lines, minhash, mixing, neighbours, pieces, quality, vectors
+from fleetlens.llm import clusters, filters, language, licences, lines, minhash, mixing, neighbours, phrases, pieces, quality, vectors
 from fleetlens.llm.storage import stored
 from fleetlens.session import configure, scratch_dir
 
@@ -90,3 +90,9 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's cluster among eight, by exact k-means."""
     return clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in earlier ones too, and a digest of the rest."""
+    found = phrases.remove_repeated_phrases(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
