@@ -19,8 +19,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from fleetlens.llm.storage import stored
 from fleetlens.llm.words import WHITE_SPACE, blocks, mix, word_hashes
@@ -33,7 +35,6 @@ PASSAGE_WINDOWS = 40
 # Passages compiled into one automaton, which takes about 100 MB.
 SHARD_PASSAGES = 10_000
 
-_SPACE = r"[\x20\x09-\x0D]+"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,6 +76,40 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             yield pa.RecordBatch.from_arrays([*ids, pa.ListArray.from_arrays(ends, runs)], ["doc_id", "text_hash", "runs"])
 
 
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of every document as text, one row each."""
+    for batch in batches:
+        runs = batch.column(3)
+        anchor, start, length = (x.to_numpy() for x in runs.flatten().flatten())
+        row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy())
+        # Splitting bytes cuts at ASCII white space alone.
+        texts = [text.encode().split() for text in batch.column(2).to_pylist()]
+        cut = [b" ".join(texts[r][s : s + n]).decode() for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(i).take(pa.array(row)) for i in (0, 1)), pa.array(anchor), pa.array(start), pa.array(cut, pa.string())],
+            ["doc_id", "text_hash", "anchor", "start", "words"],
+        )
+
+
+def _keep_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every row with the words that no repeated window covers."""
+    for batch in batches:
+        kept, counts = [], []
+        for text, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            words = (text or "").encode().split()
+            covered = np.zeros(len(words) + 1, np.int64)
+            if starts:
+                covered[starts] += 1
+                covered[np.array(starts) + window] -= 1
+            covered = np.cumsum(covered)[:-1] > 0
+            kept.append(b" ".join([word for word, gone in zip(words, covered.tolist()) if not gone]).decode())
+            counts.append((len(words), int(covered.sum())))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.column(0).flatten(), pa.array(kept, pa.string()), *(pa.array([c[i] for c in counts], pa.int64()) for i in (0, 1))],
+            [*[f.name for f in batch.column(0).type], "kept_text", "n_words", "n_removed"],
+        )
+
+
 class _Shard:
     """The windows of some passages, each with the smallest document it stands in."""
 
@@ -128,7 +163,7 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
     """Where each document has windows that also stand in a document with a smaller ``doc_id``.
 
-    ``texts`` has ``doc_id``, ``text_hash`` and ``text``, one row per document.
+    ``texts`` has ``doc_id``, ``text_hash`` and ``text``; repeated rows change nothing.
     Returns ``doc_id``, ``text_hash`` and ``starts``, the numbers of the
     windows' first words in order, for the documents that have any.
     Intermediate tables go to ``folder``.
@@ -143,10 +178,9 @@ def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
     )
     ends = anchored.select("doc_id", F.explode("runs.anchor").alias("anchor")).groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = stored(ends.filter("low < high").select("anchor"), "shared-anchors", folder)
-    marked = anchored.select(*key, F.inline("runs")).join(shared, "anchor").groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "length")).alias("runs"))
-    words = F.array_remove(F.split("text", _SPACE), "")
-    found = texts.join(marked, key).select(*key, words.alias("words"), F.explode("runs").alias("run")).select(
-        *key, "run.anchor", "run.start", F.array_join(F.slice("words", F.col("run.start") + 1, F.col("run.length")), " ").alias("words")
+    marked = anchored.select(*key, F.inline("runs")).join(shared, "anchor").groupBy(*key).agg(F.array_distinct(F.collect_list(F.struct("anchor", "start", "length"))).alias("runs"))
+    found = texts.join(marked, key).select(*key, "text", "runs").mapInArrow(
+        _cut_batches, "doc_id long, text_hash long, anchor long, start int, words string"
     )
     passages = stored(found.withColumn("passage", F.xxhash64("words")), "passages", folder)
 
@@ -193,24 +227,14 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     """
     text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").filter("doc_id is not null and text is not null")
     with scratch_dir(docs.sparkSession, "repeated-phrases") as folder:
-        starts = stored(repeated_windows(text.dropDuplicates(["doc_id", "text_hash"]), window, folder), "repeated-windows")
+        starts = stored(repeated_windows(text, window, folder), "repeated-windows")
 
     others = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
-    packed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.array_remove(F.split("text", _SPACE), ""), F.array().cast("array<string>")).alias("words"),
-    )
-
-    # A window adds the words that the one before it did not cover.
-    def added(start: Column, i: Column) -> Column:
-        before = F.when(i > 0, F.get("starts", i - 1) + window).otherwise(0)
-        return F.sequence(F.greatest(start, before), start + window - 1)
-
-    gone = F.flatten(F.transform("starts", added))
-    left = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), gone)
-    joined = packed.join(starts, ["doc_id", "text_hash"], "left").withColumn("gone", gone)
-    kept = F.when(F.col("gone").isNull(), F.col("words")).otherwise(F.transform(left, lambda i: F.get("words", i)))
-    return joined.select(
-        "row.*", F.array_join(kept, " ").alias("kept_text"), F.size("words").cast("long").alias("n_words"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+    row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
+    packed = docs.select(row, F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").alias("text"))
+    columns = docs.select(*[f"`{c}`" for c in others]).schema
+    for name, kind in (("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())):
+        columns = columns.add(name, kind)
+    return packed.join(starts, ["doc_id", "text_hash"], "left").select("row", "text", "starts").mapInArrow(
+        lambda batches: _keep_batches(batches, window), columns
     )
