@@ -32,8 +32,10 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 # Longer passages are cut; a window is found wherever its passage begins.
 PASSAGE_WINDOWS = 40
-# Passages compiled into one automaton, which takes about 100 MB.
-SHARD_PASSAGES = 10_000
+# Passages compiled into one automaton: small ones stay in the processor's cache.
+SHARD_PASSAGES = 1_000
+# Passages of one anchor that go into the same automaton, which then takes about 100 MB.
+ANCHOR_PASSAGES = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,7 +97,7 @@ def _keep_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     """Every row with the words that no repeated window covers."""
     for batch in batches:
         kept, counts = [], []
-        for text, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for text, starts in zip(batch.column(0).field("text").to_pylist(), batch.column(1).to_pylist()):
             words = (text or "").encode().split()
             covered = np.zeros(len(words) + 1, np.int64)
             if starts:
@@ -113,51 +115,61 @@ def _keep_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 class _Shard:
     """The windows of some passages, each with the smallest document it stands in."""
 
-    def __init__(self, window: int):
-        self.window, self.codes, self.first_ids = window, {}, []
+    def __init__(self, number: int, window: int):
+        self.number, self.window, self.codes, self.passages = number, window, {}, []
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
 
-    def add(self, words: list[str], first_id: int) -> None:
+    def add(self, key: tuple[int, int], words: str, first_id: int) -> None:
         """Passages come by falling ``first_id``, so the smallest is written last."""
         codes = self.codes
-        for word in words:
+        for word in (split := words.split(" ")):
             if word not in codes:
                 # Two characters of separate ranges name a word, so no match begins inside one, and no state has many followers.
                 codes[word] = chr(0x100 + len(codes) % 256) + chr(0x200 + len(codes) // 256)
-        text = "".join([codes[word] for word in words])
+        text = "".join([codes[word] for word in split])
         for i in range(0, len(text) - 2 * self.window + 1, 2):
-            self.automaton.add_word(text[i : i + 2 * self.window], len(self.first_ids))
-        self.first_ids.append(first_id)
+            self.automaton.add_word(text[i : i + 2 * self.window], len(self.passages))
+        self.passages.append((key, text, first_id))
 
-    def find(self, words: list[str]) -> list[int | None]:
-        """For every window of a passage, the smallest document it stands in, if the shard knows it."""
-        found = [None] * (len(words) - self.window + 1)
-        if self.first_ids:
+    def _find(self, text: str) -> list[int | None]:
+        found = [None] * (len(text) // 2 - self.window + 1)
+        if self.passages:
             if self.automaton.kind != ahocorasick.AHOCORASICK:
                 self.automaton.make_automaton()
-            for last, number in self.automaton.iter("".join([self.codes.get(word, "\0\0") for word in words])):
-                found[last // 2 - self.window + 1] = self.first_ids[number]
+            for last, number in self.automaton.iter(text):
+                found[last // 2 - self.window + 1] = self.passages[number][2]
         return found
 
+    def find(self, words: str) -> list[int | None]:
+        """For every window of a passage, the smallest document it stands in, if the shard knows it."""
+        return self._find("".join([self.codes.get(word, "\0\0") for word in words.split(" ")]))
+
+    def find_own(self) -> list[tuple]:
+        """The same for all compiled passages: ``(anchor, passage, documents)``."""
+        return [(*key, self._find(text)) for key, text, _ in self.passages]
+
 
 def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows come by shard: first those to compile, then those to stream through the automaton."""
-    current, shard = None, None
+    """Rows come by shard: first those to compile, then passages of other shards to stream through the automaton."""
+
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], ["anchor", "passage", "first_ids"])
+
+    shard = None
     for batch in batches:
-        anchors, passages, found = [], [], []
+        found = []
         for number, compiled, first_id, anchor, passage, words in zip(*(c.to_pylist() for c in batch.columns)):
-            if number != current:
-                current, shard = number, _Shard(window)
+            if shard is None or number != shard.number:
+                found += shard.find_own() if shard else []
+                shard = _Shard(number, window)
             if compiled:
-                shard.add(words.split(" "), first_id)
+                shard.add((anchor, passage), words, first_id)
             else:
-                anchors.append(anchor)
-                passages.append(passage)
-                found.append(shard.find(words.split(" ")))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors, pa.int64()), pa.array(passages, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-            ["anchor", "passage", "first_ids"],
-        )
+                found.append((anchor, passage, shard.find(words)))
+        yield packed(found)
+    if shard:
+        yield packed(shard.find_own())
 
 
 def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
@@ -185,18 +197,20 @@ def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
     passages = stored(found.withColumn("passage", F.xxhash64("words")), "passages", folder)
 
     recurring = stored(passages.groupBy("anchor", "passage", "words").agg(F.min("doc_id").alias("first_id")), "recurring", folder)
-    # An anchor with more passages than one automaton takes is spread over several; its passages stream through each.
-    parts = recurring.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARD_PASSAGES).alias("parts")).filter("parts > 1")
-    dealt = recurring.join(stored(parts, "crowded-anchors", folder), "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # An anchor with more passages than one automaton takes is spread over several; its passages stream through the others too.
+    parts = recurring.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / ANCHOR_PASSAGES).alias("parts")).filter("parts > 1")
+    parts = stored(parts, "crowded-anchors", folder)
     shards = recurring.count() // SHARD_PASSAGES + 1
 
-    def rows(part: Column, compiled: bool) -> DataFrame:
-        return dealt.withColumn("part", part).select(
+    def dealt(passages: DataFrame, part: Column, compiled: bool) -> DataFrame:
+        return passages.withColumn("part", part).select(
             F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard"), F.lit(compiled).alias("compiled"),
             "first_id", "anchor", "passage", "words",
         )
 
-    both = rows(F.pmod("passage", "parts"), True).union(rows(F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), False))
+    own = F.pmod("passage", F.coalesce("parts", F.lit(1)))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), own))
+    both = dealt(recurring.join(parts, "anchor", "left"), own, True).union(dealt(recurring.join(parts, "anchor"), others, False))
     located = stored(
         both.repartition("shard").sortWithinPartitions("shard", F.desc("compiled"), F.desc("first_id"))
         .mapInArrow(lambda batches: _locate(batches, window), "anchor long, passage long, first_ids array<long>"),
@@ -231,10 +245,10 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
 
     others = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
-    packed = docs.select(row, F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").alias("text"))
+    packed = docs.select(row, F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     columns = docs.select(*[f"`{c}`" for c in others]).schema
     for name, kind in (("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())):
         columns = columns.add(name, kind)
-    return packed.join(starts, ["doc_id", "text_hash"], "left").select("row", "text", "starts").mapInArrow(
+    return packed.join(starts, ["doc_id", "text_hash"], "left").select("row", "starts").mapInArrow(
         lambda batches: _keep_batches(batches, window), columns
     )

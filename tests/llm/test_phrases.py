@@ -52,9 +52,9 @@ def test_removes_what_a_plain_search_removes(spark, monkeypatch):
     rows = made_up_documents()
     want = brute_force(rows)
     docs = spark.createDataFrame([(*r, "clash", 7) for r in rows], SCHEMA)
-    for size in (phrases.SHARD_PASSAGES, 3):
-        # With tiny shards, common anchors are spread over several automata.
-        monkeypatch.setattr(phrases, "SHARD_PASSAGES", size)
+    for size in (phrases.ANCHOR_PASSAGES, 2):
+        # With a small limit, common anchors are spread over several automata.
+        monkeypatch.setattr(phrases, "ANCHOR_PASSAGES", size)
         got = phrases.remove_repeated_phrases(docs)
         assert got.columns == ["doc_id", "text", "text_hash", "kept_text", "n_words", "n_removed"]
         assert sorted(map(tuple, got.select("doc_id", "n_words", "n_removed", "kept_text").collect()), key=repr) == want
