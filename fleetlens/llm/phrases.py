@@ -172,6 +172,30 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         yield packed(shard.find_own())
 
 
+_DOC = ["doc_id", "text_hash"]
+
+
+def shared_passages(texts: DataFrame, window: int, folder: str) -> DataFrame:
+    """The passages whose anchor stands in several documents: ``doc_id``, ``text_hash``, ``start``, ``anchor``, ``words``, ``passage``."""
+    with scratch_dir(texts.sparkSession, "anchors") as early:
+        anchored = stored(
+            texts.select(*_DOC, "text").mapInArrow(
+                lambda batches: _anchor_batches(batches, window),
+                "doc_id long, text_hash long, runs array<struct<anchor: long, start: int, length: int>>",
+            ),
+            "runs", early,
+        )
+        ends = anchored.select("doc_id", F.explode("runs.anchor").alias("anchor")).groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        shared = stored(ends.filter("low < high").select("anchor"), "shared", early)
+        marked = anchored.select(*_DOC, F.inline("runs")).join(shared, "anchor").groupBy(*_DOC).agg(
+            F.array_distinct(F.collect_list(F.struct("anchor", "start", "length"))).alias("runs")
+        )
+        found = texts.join(marked, _DOC).select(*_DOC, "text", "runs").mapInArrow(
+            _cut_batches, "doc_id long, text_hash long, anchor long, start int, words string"
+        )
+        return stored(found.withColumn("passage", F.xxhash64("words")), "passages", folder)
+
+
 def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
     """Where each document has windows that also stand in a document with a smaller ``doc_id``.
 
@@ -180,22 +204,7 @@ def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
     windows' first words in order, for the documents that have any.
     Intermediate tables go to ``folder``.
     """
-    key = ["doc_id", "text_hash"]
-    anchored = stored(
-        texts.select(*key, "text").mapInArrow(
-            lambda batches: _anchor_batches(batches, window),
-            "doc_id long, text_hash long, runs array<struct<anchor: long, start: int, length: int>>",
-        ),
-        "anchors", folder,
-    )
-    ends = anchored.select("doc_id", F.explode("runs.anchor").alias("anchor")).groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = stored(ends.filter("low < high").select("anchor"), "shared-anchors", folder)
-    marked = anchored.select(*key, F.inline("runs")).join(shared, "anchor").groupBy(*key).agg(F.array_distinct(F.collect_list(F.struct("anchor", "start", "length"))).alias("runs"))
-    found = texts.join(marked, key).select(*key, "text", "runs").mapInArrow(
-        _cut_batches, "doc_id long, text_hash long, anchor long, start int, words string"
-    )
-    passages = stored(found.withColumn("passage", F.xxhash64("words")), "passages", folder)
-
+    passages = shared_passages(texts, window, folder)
     recurring = stored(passages.groupBy("anchor", "passage", "words").agg(F.min("doc_id").alias("first_id")), "recurring", folder)
     # An anchor with more passages than one automaton takes is spread over several; its passages stream through the others too.
     parts = recurring.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / ANCHOR_PASSAGES).alias("parts")).filter("parts > 1")
@@ -220,9 +229,9 @@ def repeated_windows(texts: DataFrame, window: int, folder: str) -> DataFrame:
         F.transform("first_ids", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), lambda start: start.isNotNull()
     )
     return (
-        passages.select(*key, "start", "anchor", "passage").join(located, ["anchor", "passage"])
-        .select(*key, repeated.alias("starts")).filter(F.size("starts") > 0)
-        .groupBy(*key).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts"))
+        passages.select(*_DOC, "start", "anchor", "passage").join(located, ["anchor", "passage"])
+        .select(*_DOC, repeated.alias("starts")).filter(F.size("starts") > 0)
+        .groupBy(*_DOC).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts"))
     )
 
 
@@ -249,6 +258,6 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     columns = docs.select(*[f"`{c}`" for c in others]).schema
     for name, kind in (("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())):
         columns = columns.add(name, kind)
-    return packed.join(starts, ["doc_id", "text_hash"], "left").select("row", "starts").mapInArrow(
+    return packed.join(starts, _DOC, "left").select("row", "starts").mapInArrow(
         lambda batches: _keep_batches(batches, window), columns
     )
