@@ -15,11 +15,12 @@ from every first and every last line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import stored
 from fleetlens.operators.sequence import with_position
+from fleetlens.session import scratch_dir
 
 MIN_WORDS = 50
 _DOC = ["doc_id", "text_hash"]
@@ -75,34 +76,29 @@ def _later_copies(runs: DataFrame, ranks: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete every run of lines of at least ``min_words`` words that stands earlier in the corpus.
+def _same_document() -> Column:
+    """Whether the rows of ``r`` and ``n`` belong to one document."""
+    doc_id, text_hash = (F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in _DOC)
+    return doc_id & text_hash
 
-    The corpus is ordered by ``doc_id`` (null first), then line. Lines are
-    compared without white space at their ends; blank lines neither count nor
-    break a run, and stay. Returns the rows of ``docs`` with all their columns,
-    ``text`` without the later copies, and ``removed_lines``, their number
-    (replacing a column of that name). A document all of whose lines stand
-    earlier ends with an empty or blank text. Null texts stay null. Rows equal
-    in ``doc_id`` and ``text`` are one document and get the same result. An
-    empty table gives an empty result.
-    """
-    rows = stored(_line_rows(docs, min_words), "lines")
+
+def _deleted_lines(docs: DataFrame, min_words: int, folder: str) -> DataFrame:
+    """The numbers of the lines to delete, ``gone``, for every document that has any; intermediate tables go to ``folder``."""
+    rows = stored(_line_rows(docs, min_words), "lines", folder)
     stride = (rows.agg(F.max("place")).first()[0] or 0) + min_words + 1
     numbers = with_position(rows.filter("place = 1").select(*_DOC), _DOC, "number")
-    same_doc = [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in _DOC]
     rows = stored(
-        rows.alias("r").join(numbers.alias("n"), same_doc[0] & same_doc[1])
+        rows.alias("r").join(numbers.alias("n"), _same_document())
         .select("r.*", (F.col("number") * F.lit(stride).cast("long") + F.col("place")).alias("position")),
-        "line-positions",
+        "line-positions", folder,
     )
-    ranks = stored(_ranked(rows, ["id_a", "id_b"]), "ranks")
+    ranks = stored(_ranked(rows, ["id_a", "id_b"]), "ranks", folder)
     runs = rows.join(ranks, "position").select("position", "ahead", "behind")
     runs = stored(
         runs.select(F.col("position").alias("start"), F.col("ahead").alias("length"))
         .union(runs.select(F.col("position") - F.col("behind") + 1, "behind"))
         .filter("length is not null").distinct(),
-        "runs",
+        "runs", folder,
     )
     reach, deleted = 1, None
     while True:
@@ -111,19 +107,34 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         if 2 * reach > min_words:
             break
         further = ranks.select((F.col("position") - reach).alias("position"), F.col("rank").alias("tail"))
-        ranks = stored(_ranked(ranks.withColumnRenamed("rank", "head").join(further, "position"), ["head", "tail"]), "ranks")
+        ranks = stored(_ranked(ranks.withColumnRenamed("rank", "head").join(further, "position"), ["head", "tail"]), "ranks", folder)
         reach *= 2
 
-    spans = stored(deleted.groupBy(F.col("from").alias("position")).agg(F.max("until").alias("until")), "later-copies")
+    spans = stored(deleted.groupBy(F.col("from").alias("position")).agg(F.max("until").alias("until")), "later-copies", folder)
     number = F.floor(F.col("position") / stride)
     reached = F.max("until").over(Window.partitionBy("number").orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
     touched = spans.select(number.alias("number")).distinct()
-    gone = (
+    return (
         rows.withColumn("number", number).join(touched, "number").join(spans, "position", "left")
         .select(*_DOC, "line", "position", reached.alias("reached"))
         .filter(F.col("position") <= F.col("reached")).groupBy(*_DOC).agg(F.collect_list("line").alias("gone"))
     )
-    gone = stored(gone, "deleted-lines")
+
+
+def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete every run of lines of at least ``min_words`` words that stands earlier in the corpus.
+
+    The corpus is ordered by ``doc_id`` (null first), then line. Lines are
+    compared without white space at their ends; blank lines neither count nor
+    break a run, and stay. Returns the rows of ``docs`` with all their columns,
+    ``text`` without the later copies, and ``removed_lines``, their number
+    (replacing a column of that name). A document all of whose lines stand
+    earlier ends with an empty or blank text. Null texts stay null. Rows equal
+    in ``doc_id`` and ``text`` are one document and get the same result. An
+    empty table gives an empty result.
+    """
+    with scratch_dir(docs.sparkSession, "repeated-runs") as folder:
+        gone = stored(_deleted_lines(docs, min_words, folder), "deleted-lines")
 
     others = [c for c in docs.columns if c not in ("text", "removed_lines")]
     packed = docs.select(
@@ -131,7 +142,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"),
     )
     # The deleted lines grow with the corpus, so the join is planned for that at every size.
-    joined = packed.alias("r").join(gone.hint("merge").alias("n"), same_doc[0] & same_doc[1], "left").select("row", "lines", "gone")
+    joined = packed.alias("r").join(gone.hint("merge").alias("n"), _same_document(), "left").select("row", "lines", "gone")
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.array_join("lines", "\n")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")

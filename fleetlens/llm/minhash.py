@@ -25,6 +25,7 @@ from fleetlens.llm.grouping import gathered
 from fleetlens.llm.storage import stored
 from fleetlens.llm.words import blocks, mix, word_hashes
 from fleetlens.operators.graph import connected_components
+from fleetlens.session import scratch_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares no band with a chance of 5e-5
@@ -208,15 +209,15 @@ def _all_links(open_buckets: DataFrame, texts: DataFrame, similarity: float) ->
     )
 
 
-def _links_in_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_buckets(members: DataFrame, texts: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Links ``(src, dst)`` that connect all similar documents which share a bucket of ``(band, doc_id)``."""
     ids = members.select("doc_id").distinct()
-    texts = stored(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    texts = stored(texts.join(ids, "doc_id", "left_semi"), "candidate-texts", folder)
     links = texts.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst")).limit(0)
     groups = ids.select("doc_id", F.col("doc_id").alias("component"))
     rows, before, turn = members.count(), float("inf"), 0
     while True:
-        grouped = stored(members.join(groups, "doc_id"), "grouped-buckets")
+        grouped = stored(members.join(groups, "doc_id"), "grouped-buckets", folder)
         parts = grouped.groupBy("band", "component").agg(F.count("doc_id").cast("double").alias("n"))
         apart = parts.groupBy("band").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("pairs")).filter("pairs > 0")
         left = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
@@ -229,8 +230,8 @@ def _links_in_buckets(members: DataFrame, texts: DataFrame, similarity: float) -
         picked = open_buckets.groupBy("band").agg(F.array_distinct(picked).alias("picked"))
         pairs = open_buckets.join(picked, "band").select("doc_id", "component", F.explode("picked").alias("p"))
         pairs = pairs.filter("component != p.component").select("doc_id", F.col("p.doc_id").alias("other"))
-        pairs = stored(pairs.select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")).distinct(), "pairs")
-        links = stored(links.union(_compared(pairs, texts).filter(F.col("similarity") >= similarity).select("src", "dst")), "links")
+        pairs = stored(pairs.select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")).distinct(), "pairs", folder)
+        links = stored(links.union(_compared(pairs, texts).filter(F.col("similarity") >= similarity).select("src", "dst")), "links", folder)
         groups = connected_components(ids.select(F.col("doc_id").alias("id")), links).withColumnRenamed("id", "doc_id")
         before, turn = left, turn + 1
 
@@ -254,21 +255,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     its pairs.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
+    with scratch_dir(docs.sparkSession, "near-duplicates") as folder:
+        return stored(_groups(texts, similarity, bands, rows, folder), "near-duplicates")
+
+
+def _groups(texts: DataFrame, similarity: float, bands: int, rows: int, folder: str) -> DataFrame:
+    """The result of :func:`near_duplicates`; intermediate tables go to ``folder``."""
     signed = stored(
         texts.mapInArrow(
             lambda batches: _sign_batches(batches, bands, rows),
             "doc_id long, content_a long, content_b long, bands array<long>",
         ),
-        "signatures",
+        "signatures", folder,
     )
     content = ["content_a", "content_b"]
     copies = signed.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copies = copies.filter("first_id < last_id").drop("last_id")
-    equal = stored(signed.select("doc_id", *content).join(copies, content).filter("doc_id > first_id").select(F.col("doc_id").alias("src"), F.col("first_id").alias("dst")), "equal-texts")
+    equal = stored(signed.select("doc_id", *content).join(copies, content).filter("doc_id > first_id").select(F.col("doc_id").alias("src"), F.col("first_id").alias("dst")), "equal-texts", folder)
     singles = signed.join(equal.select(F.col("src").alias("doc_id")), "doc_id", "left_anti")
     buckets = singles.select("doc_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("band")
-    members = stored(buckets.join(shared, "band"), "buckets")
-    links = stored(_links_in_buckets(members, texts, similarity), "links")
+    members = stored(buckets.join(shared, "band"), "buckets", folder)
+    links = stored(_links_in_buckets(members, texts, similarity, folder), "links", folder)
     found = connected_components(texts.select(F.col("doc_id").alias("id")), equal.union(links))
     return found.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))

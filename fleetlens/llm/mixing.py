@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import stored
+from fleetlens.session import scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUDGET, MOST_REPEATS = 1.5, 2
@@ -34,7 +35,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, most: int) ->
         "s.source", "source_size", (F.col("source_size") * most).alias("most"), F.coalesce("weight", F.lit(0.0)).alias("weight")
     )
     # Sources reach their limit in this order; the level at which the rest share is the highest of these.
-    order = Window.orderBy(F.col("most") / F.nullif("weight", F.lit(0.0)), "source")
+    order = Window.orderBy((F.col("most") / F.nullif("weight", F.lit(0.0))).asc_nulls_last(), "source")
     every = Window.partitionBy(F.lit(0))
     rows = rows.select(
         "*",
@@ -61,13 +62,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = BUDGET, mos
     depends on ``doc_id`` alone, so reruns agree; rows that repeat a ``doc_id``
     follow each other. An empty table gives an empty result.
     """
+    with scratch_dir(docs.sparkSession, "source-mix") as folder:
+        return stored(_taken(docs, weights, budget, most, folder), "source-mix")
+
+
+def _taken(docs: DataFrame, weights: DataFrame, budget: float, most: int, folder: str) -> DataFrame:
+    """The result of :func:`mix_sources`; intermediate tables go to ``folder``."""
     sizes = stored(
         docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("shuffled", F.xxhash64("doc_id"))
         .withColumn("bin", F.pmod("shuffled", F.lit(BINS)).cast("int")),
-        "document-sizes",
+        "document-sizes", folder,
     )
-    targets = stored(_targets(sizes, weights, budget, most), "source-targets")
+    targets = stored(_targets(sizes, weights, budget, most), "source-targets", folder)
 
     binned = sizes.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"))
     before = F.sum("in_bin").over(Window.partitionBy("source").orderBy("bin")) - F.col("in_bin")
@@ -79,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = BUDGET, mos
         sizes.withColumn("inside", inside).alias("d")
         .join(starts.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.bin") == F.col("b.bin")))
         .select("doc_id", "size", "source_size", "target", (F.col("before") + F.col("inside") - F.col("size") / 2).alias("middle")),
-        "queued-documents",
+        "queued-documents", folder,
     )
 
     copies = queued.filter("size > 0 and target > 0").select("size", F.explode(F.transform(

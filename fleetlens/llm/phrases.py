@@ -68,29 +68,32 @@ def anchored_passages(texts: pa.Array, window: int = WINDOW_WORDS, anchor: int =
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, texts in blocks(batch.column(2)):
-            row, anchor, start, length = anchored_passages(texts, window)
-            runs = pa.StructArray.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))], ["anchor", "start", "length"]
-            )
+        for begin, texts in blocks(batch.column(1)):
+            row, anchor, _, _ = anchored_passages(texts, window)
             ends = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32))
-            ids = [batch.column(i).slice(begin, len(texts)) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*ids, pa.ListArray.from_arrays(ends, runs)], ["doc_id", "text_hash", "runs"])
+            anchors = pa.ListArray.from_arrays(ends, pa.array(anchor.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), anchors], ["doc_id", "anchors"])
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of every document as text, one row each."""
+def _cut_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The passages of every document whose anchor is among its ``shared`` ones, one row each."""
     for batch in batches:
-        runs = batch.column(3)
-        anchor, start, length = (x.to_numpy() for x in runs.flatten().flatten())
-        row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy())
-        # Splitting bytes cuts at ASCII white space alone.
-        texts = [text.encode().split() for text in batch.column(2).to_pylist()]
-        cut = [b" ".join(texts[r][s : s + n]).decode() for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i).take(pa.array(row)) for i in (0, 1)), pa.array(anchor), pa.array(start), pa.array(cut, pa.string())],
-            ["doc_id", "text_hash", "anchor", "start", "words"],
-        )
+        for begin, texts in blocks(batch.column(2)):
+            row, anchor, start, length = anchored_passages(texts, window)
+            shared = batch.column(3).slice(begin, len(texts))
+            owner = np.repeat(np.arange(len(texts)), pc.list_value_length(shared).to_numpy())
+            # Row and anchor together as one value, so that a document keeps to its own anchors.
+            of_row = lambda rows, anchors: mix(anchors.view(np.uint64) + mix(rows.astype(np.uint64) + _STEP))
+            chosen = np.isin(of_row(row, anchor), of_row(owner, shared.flatten().to_numpy()))
+            row, anchor, start, length = row[chosen], anchor[chosen], start[chosen], length[chosen]
+            # Splitting bytes cuts at ASCII white space alone.
+            words = [text.encode().split() for text in texts.to_pylist()]
+            cut = [b" ".join(words[r][s : s + n]).decode() for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
+            ids = [batch.column(i).slice(begin, len(texts)).take(pa.array(row)) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [*ids, pa.array(anchor.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(cut, pa.string())],
+                ["doc_id", "text_hash", "anchor", "start", "words"],
+            )
 
 
 def _keep_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -179,19 +182,15 @@ def shared_passages(texts: DataFrame, window: int, folder: str) -> DataFrame:
     """The passages whose anchor stands in several documents: ``doc_id``, ``text_hash``, ``start``, ``anchor``, ``words``, ``passage``."""
     with scratch_dir(texts.sparkSession, "anchors") as early:
         anchored = stored(
-            texts.select(*_DOC, "text").mapInArrow(
-                lambda batches: _anchor_batches(batches, window),
-                "doc_id long, text_hash long, runs array<struct<anchor: long, start: int, length: int>>",
-            ),
-            "runs", early,
-        )
-        ends = anchored.select("doc_id", F.explode("runs.anchor").alias("anchor")).groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        shared = stored(ends.filter("low < high").select("anchor"), "shared", early)
-        marked = anchored.select(*_DOC, F.inline("runs")).join(shared, "anchor").groupBy(*_DOC).agg(
-            F.array_distinct(F.collect_list(F.struct("anchor", "start", "length"))).alias("runs")
+            texts.select("doc_id", "text").mapInArrow(lambda batches: _anchor_batches(batches, window), "doc_id long, anchors array<long>"),
+            "anchors", early,
         )
-        found = texts.join(marked, _DOC).select(*_DOC, "text", "runs").mapInArrow(
-            _cut_batches, "doc_id long, text_hash long, anchor long, start int, words string"
+        each = anchored.select("doc_id", F.explode("anchors").alias("anchor"))
+        ends = each.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        shared = stored(ends.filter("low < high").select("anchor"), "shared-anchors", early)
+        marked = each.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+        found = texts.join(marked, "doc_id").select(*_DOC, "text", "shared").mapInArrow(
+            lambda batches: _cut_batches(batches, window), "doc_id long, text_hash long, anchor long, start int, words string"
         )
         return stored(found.withColumn("passage", F.xxhash64("words")), "passages", folder)
 
