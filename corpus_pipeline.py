@@ -42,13 +42,23 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest ``doc_id``."""
+    """Keep one document of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Documents whose ``doc_id`` is null or not theirs alone are told apart by
+    their text and come after all others.
+    """
     configure(spark)
-    copies = stored(minhash.near_duplicates(docs).filter("not kept").select("doc_id"), "near-duplicates")
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    left = docs.join(copies, "doc_id", "left_anti")
-    # Rows without an id are told apart by their text.
-    return left.select(row, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")).alias("unnamed")).dropDuplicates(["doc_id", "unnamed"]).select("row.*")
+    doubtful = stored(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.struct("doc_id").alias("shared")), "doubtful-ids")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    if doubtful.isEmpty():
+        rows = row.select("row", F.col("row.doc_id").alias("key"))
+    else:
+        by_text = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64("row.text"), 2)
+        rows = row.join(doubtful, F.col("row.doc_id").eqNullSafe(F.col("shared.doc_id")), "left").select(
+            "row", F.when(F.col("shared").isNull(), F.col("row.doc_id")).otherwise(by_text).alias("key")
+        ).dropDuplicates(["key"])
+    groups = minhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    return rows.join(groups.filter("not kept").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
