@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.payload import json_number_or_signed_digits, json_string, json_text
+from fleetlens.functions.payload import json_number_or_signed_digits, json_signed_digits, json_string, json_text, may_contain, parse_payload
 from fleetlens.functions.time import ts_lit
 from fleetlens.operators.logs import of_type
 from fleetlens.operators.sequence import with_position
@@ -195,3 +195,32 @@ def benchmark_span_summary(timings: DataFrame) -> DataFrame:
             F.max(F.struct("created_at", "id", "time_ms"))["time_ms"].alias("last_ms"),
         )
     )
+
+
+def benchmark_comparison(runs: DataFrame, markers: DataFrame, logs: DataFrame, connections: DataFrame) -> DataFrame:
+    """Mean time of every span in each step of a run, beside that of the run before it.
+
+    Compares with the latest earlier run, of any node, that has timings for the
+    same step and span; without one, the ``previous`` columns and ``change``
+    are null. A log inside several intervals of a step counts once. Logs meet
+    the steps of their own node first, and only those inside are parsed.
+    """
+    steps = benchmark_intervals(markers).filter("end_id is not null").withColumnRenamed("name", "step")
+    steps = steps.join(_run_connections(runs, connections), "benchmark_id").select(
+        F.col("peer_connection_id").alias("step_connection"), "benchmark_id", "step", "start_at", "end_at"
+    )
+    inside = (F.col("peer_connection_id") == F.col("step_connection")) & (F.col("created_at") > F.col("start_at")) & (F.col("created_at") < F.col("end_at"))
+    found = logs.filter(may_contain("logs", "tracing.profiling")).join(steps, inside)
+    samples = found.select("benchmark_id", "step", "id", parse_payload("logs").alias("v")).filter(json_text("v", "$.msg") == "tracing.profiling").select(
+        "benchmark_id", "step", "id", json_string("v", "$.target").alias("target"), json_string("v", "$.name").alias("name"),
+        json_signed_digits("v", "$.time").alias("time"),
+    )
+    samples = samples.dropna(subset=["target", "name", "time"]).dropDuplicates(["benchmark_id", "step", "id"])
+    span = ["step", "target", "name"]
+    means = samples.groupBy("benchmark_id", *span).agg(F.count(F.lit(1)).alias("samples"), (F.avg("time") / 1_000_000).alias("mean_ms"))
+    in_order = Window.partitionBy(*span).orderBy("run_at", "benchmark_id")
+    dated = means.join(runs.select(F.col("id").alias("benchmark_id"), F.col("created_at").alias("run_at")), "benchmark_id")
+    return dated.select(
+        "benchmark_id", *span, "samples", "mean_ms",
+        F.lag("benchmark_id").over(in_order).alias("previous_id"), F.lag("mean_ms").over(in_order).alias("previous_ms"),
+    ).withColumn("change", F.when(F.col("previous_ms") != 0, F.col("mean_ms") / F.nullif("previous_ms", F.lit(0.0)) - 1))

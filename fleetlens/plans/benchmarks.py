@@ -75,3 +75,9 @@ def record_benchmark_events(spark: SparkSession, markers_path: str, runs: DataFr
     ).parquet(markers_path)
     result.filter("NOT accepted").write.mode("append").parquet(rejected_path)
     return result
+
+
+def benchmark_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's mean time per step and span beside the previous run's, to find slowdowns."""
+    t = Tables(spark, tables_dir)
+    return op.benchmark_comparison(t.bench_runs, t.bench_markers, t.node_logs, t.peer_connections)
