@@ -30,9 +30,9 @@ def parsed(logs: DataFrame, *needles: str) -> DataFrame:
     return logs.select(*LOG_COLUMNS, v.alias("v")).withColumn("msg", json_text("v", "$.msg"))
 
 
-def of_type(logs: DataFrame, msg: str, *needles: str) -> DataFrame:
+def of_type(logs: DataFrame, msg: str) -> DataFrame:
     """Parsed logs whose top-level msg equals ``msg`` exactly."""
-    return parsed(logs, msg, *needles).filter(F.col("msg") == F.lit(msg))
+    return parsed(logs, msg).filter(F.col("msg") == F.lit(msg))
 
 
 def connection_columns(connections: DataFrame, columns: list[str], identified_only: bool) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.payload import is_object, json_long, json_long_or_digits, json_text, peer_label
+from fleetlens.functions.payload import is_object, json_long, json_long_or_digits, json_text, may_contain, peer_label
 from fleetlens.functions.time import EPOCH, ts_lit
 from fleetlens.operators.logs import of_type, parsed, with_connection
 
@@ -89,7 +89,7 @@ def search_logs(
     elif target is None:
         rows = of_type(rows, msg)
     else:
-        rows = of_type(rows, msg, target).filter(json_text("v", "$.target") == F.lit(target))
+        rows = of_type(rows.filter(may_contain("logs", target)), msg).filter(json_text("v", "$.target") == F.lit(target))
     conns = connections if peer_id is None else connections.filter(F.col("peer_id") == F.lit(peer_id))
     joined = with_connection(rows, conns, ["peer_id", "ip_addr"])
     order = Window.partitionBy("peer_id").orderBy(F.desc("created_at"), F.desc("id"))
