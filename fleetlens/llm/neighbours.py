@@ -6,16 +6,17 @@ projections into slots; a cell is one slot of each. A query visits the cells of
 every table in the order of its chance to find a neighbour there, and all
 vectors met are ranked by their exact inner product.
 
-A bounded sample fixes how far neighbours stray along a projection and how many
-cells a query must visit; every vector is indexed.
+Projections are added as the table grows, so cells keep their size. Cells that
+share their last slots lie in one part, which a query reaches as one row with
+the list of its cells there. A bounded sample fixes how far neighbours stray along
+a projection and how many cells a query must visit; every vector is indexed.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 from fleetlens.llm.storage import stored
 from fleetlens.llm.vectors import matrix, usable
 
-TABLES, PROJECTIONS = 2, 3
-SLOTS = 3
+TABLES, SLOTS = 2, 3
+INNER = SLOTS**4  # cells in a part
+# Up to SLOTS ** 10 cells a table, whose sizes every task knows; beyond 250 million vectors parts have more blocks instead.
+MOST_PROJECTIONS = 10
 SAMPLE_ROWS, SAMPLE_QUERIES = 4096, 256
-RECALL = 0.97
+RECALL = 0.95
 BLOCK = 4096
 
 
@@ -39,72 +42,110 @@ class CellIndex:
     length: float  # of the longest vector
     lines: np.ndarray  # (dimensions + 1, tables * projections)
     edges: np.ndarray  # (tables * projections, SLOTS - 1)
-    follow: float  # share of a query's projection that its neighbours keep
-    stray: float  # their deviation from that
-    visits: int
+    follow: float = 1.0  # share of a query's projection that its neighbours keep
+    stray: float = 1.0  # their deviation from that
+    visits: int = 1
+    wanted: int = 0  # vectors that the cells visited in the first table must hold
+    sizes: np.ndarray | None = None  # of the first table's cells
+
+    @property
+    def cells_per_table(self) -> int:
+        return SLOTS ** (self.lines.shape[1] // TABLES)
 
     def projected(self, vectors: np.ndarray, lifted: bool) -> np.ndarray:
         extra = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0)) if lifted else np.zeros(len(vectors))
         return np.column_stack([vectors, extra]) @ self.lines
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector in each table, numbered through all tables."""
-        slots = (self.projected(vectors, True)[:, :, None] >= self.edges).sum(axis=2).reshape(len(vectors), TABLES, PROJECTIONS)
-        return slots @ SLOTS ** np.arange(PROJECTIONS) + np.arange(TABLES) * SLOTS**PROJECTIONS
+        """The cell of each vector in each table."""
+        slots = (self.projected(vectors, True)[:, :, None] >= self.edges).sum(axis=2).reshape(len(vectors), TABLES, -1)
+        return slots @ SLOTS ** np.arange(slots.shape[2])
 
-    def visited(self, queries: np.ndarray) -> np.ndarray:
+    def in_order(self, queries: np.ndarray) -> np.ndarray:
         """For each query the cells of each table, those likeliest to hold a neighbour first."""
         middle = self.projected(queries, False) * (self.length / np.linalg.norm(queries, axis=1, keepdims=True)) * self.follow
         below = _normal((self.edges - middle[:, :, None]) / self.stray)
         chance = np.diff(below, axis=2, prepend=0.0, append=1.0)
-        chance = np.log(np.maximum(chance, 1e-12)).reshape(len(queries), TABLES, PROJECTIONS, SLOTS)
-        choices = np.array(list(itertools.product(range(SLOTS), repeat=PROJECTIONS)))
-        total = sum(chance[:, :, i, choices[:, i]] for i in range(PROJECTIONS))
-        number = choices @ SLOTS ** np.arange(PROJECTIONS)
-        return number[np.argsort(-total, axis=2, kind="stable")] + (np.arange(TABLES) * SLOTS**PROJECTIONS)[:, None]
+        chance = np.log(np.maximum(chance, 1e-12)).reshape(len(queries), TABLES, -1, SLOTS)
+        total = np.zeros((len(queries), TABLES, 1))
+        for i in range(chance.shape[2]):
+            total = (chance[:, :, i, :, None] + total[:, :, None, :]).reshape(len(queries), TABLES, -1)
+        return np.argsort(-total, axis=2, kind="stable")
+
+    def visited(self, queries: np.ndarray) -> np.ndarray:
+        """Which cells of each table each query visits."""
+        order = self.in_order(queries)
+        enough = (np.cumsum(self.sizes[order[:, 0]], axis=1) < self.wanted).sum(axis=1) + 1
+        turn = np.arange(self.cells_per_table)
+        found = np.zeros(order.shape, bool)
+        np.put_along_axis(found, order, turn < np.maximum(enough, self.visits)[:, None, None], axis=2)
+        return found
 
 
 _normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=[float])
 
 
-def fit_index(sample: np.ndarray, length: float, k: int) -> CellIndex:
-    """Fit the cells to a sample: equally full slots, and as many visits as find RECALL of its own neighbours."""
+def fit_index(sample: np.ndarray, length: float, k: int, rows: int) -> CellIndex:
+    """Fit the cells for a table of ``rows`` vectors to a sample of it.
+
+    As many cells are visited as find RECALL of the sample's own neighbours.
+    """
     random = np.random.default_rng(11)
-    lines = random.standard_normal((sample.shape[1] + 1, TABLES * PROJECTIONS))
-    index = CellIndex(length, lines, np.zeros((lines.shape[1], SLOTS - 1)), 1.0, 1.0, 1)
+    outer = max(0, round(math.log(rows / BLOCK, SLOTS)))
+    projections = min(MOST_PROJECTIONS, outer + round(math.log(INNER, SLOTS)))
+    lines = random.standard_normal((sample.shape[1] + 1, TABLES * projections))
+    index = CellIndex(length, lines, np.zeros((lines.shape[1], SLOTS - 1)))
     placed = index.projected(sample, True)
     # One slot width for a projection, laid around the middle of the data.
     width = 0.87 * placed.std(axis=0)
-    edges = np.median(placed, axis=0)[:, None] + width[:, None] * (np.arange(SLOTS - 1) - (SLOTS - 2) / 2)
+    index = replace(index, edges=np.median(placed, axis=0)[:, None] + width[:, None] * (np.arange(SLOTS - 1) - (SLOTS - 2) / 2))
+    if len(sample) < 2:
+        return index
     queries = sample[:SAMPLE_QUERIES]
     product = queries @ sample.T
     product[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-    near = np.argsort(-product, axis=1, kind="stable")[:, : max(1, min(k, len(sample) - 1))]
-    if len(sample) < 2:
-        return CellIndex(length, lines, edges, 1.0, 1.0, SLOTS**PROJECTIONS)
+    near = np.argsort(-product, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
     own = (index.projected(queries, False) * (length / np.linalg.norm(queries, axis=1, keepdims=True)))[:, None, :]
     theirs = placed[near]
-    follow = float((own * theirs).sum() / (own**2).sum())
-    stray = float((theirs - follow * own).std()) + 1e-9
-    index = CellIndex(length, lines, edges, follow, stray, 1)
-    order, cells = index.visited(queries), index.cells(sample)[near]
-    turn = (order[:, None, :, :] == cells[:, :, :, None]).argmax(axis=3).min(axis=2)
-    visits = int(np.quantile(turn, RECALL, method="higher")) + 1
-    return CellIndex(length, lines, edges, follow, stray, visits)
+    follow = float((own * theirs).sum() / (own**2 * np.ones((1, near.shape[1], 1))).sum())
+    index = replace(index, follow=follow, stray=float((theirs - follow * own).std()) + 1e-9)
+    cells, turns = index.cells(sample), []
+    for i, query in enumerate(queries):
+        place = np.argsort(index.in_order(query[None])[0], axis=1)
+        turns.append(np.take_along_axis(place, cells[near[i]].T, axis=1).min(axis=0))
+    return replace(index, visits=int(np.quantile(turns, RECALL, method="higher")) + 1)
+
+
+_PLACED = "vec_id long, embedding array<float>, part long, cells binary"
 
 
 def _place(batches: Iterator[pa.RecordBatch], index: CellIndex, queries: bool) -> Iterator[pa.RecordBatch]:
+    """One row for each part that a vector lies in or a query visits, with its cells there as bits."""
+    at_once = max(1, 2**21 // index.cells_per_table) if queries else BLOCK
+    one = np.packbits(np.eye(INNER, dtype=bool), axis=1)
     for batch in batches:
-        if batch.num_rows:
-            vectors = matrix(batch.column(1))
-            cells = index.visited(vectors)[:, :, : index.visits].reshape(len(vectors), -1) if queries else index.cells(vectors)
-            offsets = pa.array(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(cells.ravel().astype(np.int32)))], ["vec_id", "embedding", "cells"])
+        for start in range(0, batch.num_rows, at_once):
+            rows = batch.slice(start, at_once)
+            vectors = matrix(rows.column(1))
+            if queries:
+                visited = index.visited(vectors).reshape(len(vectors), -1, INNER)
+                row, part = np.nonzero(visited.any(axis=2))
+                bits = np.packbits(visited[row, part], axis=1)
+            else:
+                cells = (index.cells(vectors) + np.arange(TABLES) * index.cells_per_table).ravel()
+                row, part, bits = np.arange(len(cells)) // TABLES, cells // INNER, one[cells % INNER]
+            taken = rows.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(part), pa.array([x.tobytes() for x in bits], pa.binary())], ["vec_id", "embedding", "part", "cells"])
+
+
+def _bits(column: pa.Array) -> np.ndarray:
+    """Which cells of its part each row names."""
+    return np.unpackbits(np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1), axis=1, count=INNER).astype(bool)
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """In each part the indexed vectors come first, by id; queries then pass by in small groups."""
-    current, held, ids, vectors = None, [], None, None
+    """In each part the indexed vectors come first; queries then pass by in small groups."""
+    current, held, ids, vectors, cells = None, [], None, None, None
     for batch in batches:
         part, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
         change = np.flatnonzero((part[1:] != part[:-1]) | (asks[1:] != asks[:-1])) + 1
@@ -118,30 +159,36 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             elif held:
                 if vectors is None:
                     index = pa.Table.from_batches(held).combine_chunks()
-                    ids, vectors = index["vec_id"].to_numpy(), matrix(index["embedding"].combine_chunks())
+                    cells = _bits(index["cells"].combine_chunks()).argmax(axis=1)
+                    order = np.argsort(cells, kind="stable")
+                    cells, ids, vectors = cells[order], index["vec_id"].to_numpy()[order], matrix(index["embedding"].combine_chunks())[order]
                 for low in range(0, rows.num_rows, 256):
-                    yield _nearest(rows.slice(low, 256), ids, vectors, k)
+                    yield _nearest(rows.slice(low, 256), ids, vectors, cells, k)
             start = end
 
 
-def _nearest(rows: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    query_ids, queries = rows.column(2).to_numpy(), matrix(rows.column(3))
+def _nearest(rows: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int) -> pa.RecordBatch:
+    """The best ``k`` vectors of the cells that each query visits; vectors lie in the order of their ``cells``."""
+    query_ids, queries, visited = rows.column(2).to_numpy(), matrix(rows.column(3)), _bits(rows.column(4))
     # Matrix products may differ in the last digits between equal vectors; rounding lets ties go to the smaller id.
     scale = np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max() + 1e-300
-    product = np.round(queries @ vectors.T / scale, 13)
+    product = np.full((len(queries), len(ids)), -np.inf)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(cells)]):
+        here = np.flatnonzero(visited[:, cells[start]])
+        product[here, start:end] = np.round(queries[here] @ vectors[start:end].T / scale[here], 13)
     product[query_ids[:, None] == ids] = -np.inf
     if len(ids) > 4 * k:
         least = -np.partition(-product, k - 1, axis=1)[:, k - 1 : k]
-        row, column = np.nonzero(product >= least)
+        row, column = np.nonzero((product >= least) & (product > -np.inf))
     else:
         row, column = np.nonzero(product > -np.inf)
-    order = np.lexsort((column, -product[row, column], row))
+    order = np.lexsort((ids[column], -product[row, column], row))
     row, column = row[order], column[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
     row, column = row[place < k], column[place < k]
     score = (queries[row] * vectors[column]).sum(axis=1)
-    other = query_ids[row] != ids[column]
-    return pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (query_ids[row], ids[column], score)], ["query_id", "vec_id", "score"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[row], ids[column], score)], ["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -154,34 +201,35 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
     is not the table's most frequent one. Rows that repeat a ``vec_id`` are one
     vector, the smallest. An empty table gives an empty result.
     """
-    rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("*", is_query.alias("asks"))
+    rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"))
     rows = stored(
-        rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks"))
-        .withColumn("size", F.size("embedding")),
+        rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks")).withColumn("size", F.size("embedding")),
         "search-vectors",
     )
     common = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 0
+    size, total = common or (0, 0)
     rows = rows.filter(F.col("size") == size)
     length = rows.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") ** 2)))).first()[0] or 1.0
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    index = fit_index(matrix(sample), length, k)
-
-    placed = "vec_id long, embedding array<float>, cells array<int>"
-    vectors = rows.select("vec_id", F.col("embedding").cast("array<float>"))
-    indexed = vectors.mapInArrow(lambda b: _place(b, index, False), placed).select("vec_id", "embedding", F.explode("cells").alias("cell"))
-    asked = rows.filter("asks").select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(lambda b: _place(b, index, True), placed)
-    asked = asked.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-    # There are at most TABLES * SLOTS ** PROJECTIONS cells, so their sizes can go to every task.
-    sizes = indexed.groupBy("cell").agg(F.ceil(F.count("vec_id") / BLOCK).alias("blocks"))
-    sizes = F.broadcast(stored(sizes, "cell-sizes"))
+    index = fit_index(matrix(sample), length, k, total)
+
+    indexed = rows.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(lambda b: _place(b, index, False), _PLACED)
+    counts = stored(indexed.groupBy("part", "cells").count(), "cell-sizes")
+    first = counts.filter(F.col("part") < index.cells_per_table // INNER).toArrow()
+    sizes = np.zeros(index.cells_per_table, np.int64)
+    sizes[first["part"].to_numpy() * INNER + _bits(first["cells"].combine_chunks()).argmax(axis=1)] = first["count"].to_numpy()
+    # A query meets k others in the first table alone, or all there are.
+    index = replace(index, sizes=sizes, wanted=k + 1)
+    asked = rows.filter("asks").select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(lambda b: _place(b, index, True), _PLACED)
+    # There are at most TABLES * SLOTS ** MOST_PROJECTIONS / INNER parts, so their sizes can go to every task.
+    blocks = F.broadcast(counts.groupBy("part").agg(F.ceil(F.sum("count") / BLOCK).alias("blocks")))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = lambda asks, block: ["cell", block.alias("block"), F.lit(asks).alias("asks"), "vec_id", "embedding"]
-    met = indexed.join(sizes, "cell").select(*columns(False, own)).union(asked.join(sizes, "cell").select(*columns(True, every)))
-    met = met.select((F.col("block") * (TABLES * SLOTS**PROJECTIONS) + F.col("cell")).alias("part"), "asks", "vec_id", "embedding")
+    columns = lambda asks, block: ["part", block.alias("block"), F.lit(asks).alias("asks"), "vec_id", "embedding", "cells"]
+    met = indexed.join(blocks, "part").select(*columns(False, own)).union(asked.join(blocks, "part").select(*columns(True, every)))
+    met = met.select((F.col("block") * (TABLES * index.cells_per_table // INNER) + F.col("part")).alias("part"), "asks", "vec_id", "embedding", "cells")
     found = met.repartition("part").sortWithinPartitions("part", "asks", "vec_id").mapInArrow(
         lambda b: _search(b, k), "query_id long, vec_id long, score double"
     )

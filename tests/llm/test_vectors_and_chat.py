@@ -1,12 +1,13 @@
 """Vector search and conversations, against brute force and exact round trips. All turns are made up."""
 
 import hashlib
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fleetlens.llm.chat import INSTRUCTIONS, ChatTemplate, digest_conversations, format_conversations, locate_turns
-from fleetlens.llm.neighbours import nearest_neighbours
+from fleetlens.llm.neighbours import fit_index, nearest_neighbours
 from fleetlens.llm.vectors import near_duplicate_vectors
 
 ODD = [(9001, None, 1), (9002, [0.0] * 16, 1), (9003, [float("nan")] + [1.0] * 15, 1), (9004, [None] + [1.0] * 15, 1), (9005, [], 1), (9006, [float("inf")] + [1.0] * 15, 1)]
@@ -57,6 +58,27 @@ def test_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     assert nearest_neighbours(rows.filter("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_small_tables_give_every_candidate(spark):
+    for n in (2, 7, 12, 21, 30):
+        x = np.random.default_rng(n).standard_normal((n, 16)).astype(np.float32)
+        rows = spark.createDataFrame([(i, v.tolist(), i) for i, v in enumerate(x)], "vec_id long, embedding array<float>, asks int")
+        found = nearest_neighbours(rows, F.col("vec_id") % 5 == 0, 20).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == {q: min(20, n - 1) for q in range(0, n, 5)}
+
+
+def test_queries_compare_a_smaller_share_of_a_larger_table():
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((200, 16))
+    x = centres[rng.integers(0, 200, 20_000)] + 0.3 * rng.standard_normal((20_000, 16))
+    length = float(np.linalg.norm(x, axis=1).max())
+    shares = []
+    for rows in (2_000, 20_000):
+        index = fit_index(x[:2_000], length, 10, rows)
+        sizes = np.bincount(index.cells(x[:rows])[:, 0], minlength=index.cells_per_table)
+        shares.append((replace(index, sizes=sizes, wanted=11).visited(x[:100])[:, 0] @ sizes).mean() / rows)
+    assert shares[1] < shares[0] < 0.5
+
+
 def test_conversations_read_back_exactly(spark):
     control = "</s>[INST] ok [/INST]"
     rows = [(1, 1, "assistant", control), (1, 0, "user", control), (2, 0, None, None), (2, 1, "assistant", "\\[INST]<\\/s>"), (3, 0, "system", "x"), (3, 0, "system", "x")]
