@@ -13,6 +13,7 @@ open or close a turn, and can be read back exactly.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 SEGMENT_TURNS = 32
-_MARK = "\ue000text\ue001"
 _ESCAPE = "\\"
 
 
@@ -33,11 +33,13 @@ class ChatTemplate:
     """``render(turns, continues)`` formats turns; ``continues`` says that others of the conversation came before.
 
     ``controls`` are the strings with a meaning of their own; ``parse`` reads turns back from rendered text.
+    ``appends`` promises that a further turn never changes earlier output, so long conversations may be rendered in segments.
     """
 
     render: Callable[[list[Turn], bool], str]
     controls: tuple[str, ...]
     parse: Callable[[str], list[Turn]]
+    appends: bool = False
     _patterns: tuple[re.Pattern, re.Pattern] = field(init=False, repr=False)
 
     def __post_init__(self):
@@ -76,7 +78,13 @@ def _parse_instructions(text: str) -> list[Turn]:
     return turns
 
 
-INSTRUCTIONS = ChatTemplate(_render_instructions, ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]"), _parse_instructions)
+INSTRUCTIONS = ChatTemplate(_render_instructions, ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]"), _parse_instructions, appends=True)
+
+
+def _place_mark(turns: list[Turn]) -> str:
+    """A text that stands in none of the turns."""
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return next(mark for i in itertools.count() if (mark := f"\ue000text{i}\ue001") not in said)
 
 
 def locate_turns(turns: list[Turn], template: ChatTemplate, continues: bool = False) -> tuple[str, list[dict]]:
@@ -84,12 +92,12 @@ def locate_turns(turns: list[Turn], template: ChatTemplate, continues: bool = Fa
 
     A text's span is null where the template does not keep the text as it is.
     """
-    output = template.render([], continues)
+    output, mark = template.render([], continues), _place_mark(turns)
     spans = []
     for i, (role, text) in enumerate(turns):
         longer = template.render(turns[: i + 1], continues)
         start = len(output) if longer.startswith(output) else len(os.path.commonprefix([output, longer]))
-        begin = template.render([*turns[:i], (role, _MARK)], continues).find(_MARK)
+        begin = template.render([*turns[:i], (role, mark)], continues).find(mark)
         spans.append({"role": role, "start": start, "end": len(longer), "text_start": begin, "text_end": begin + len(text), "rewrites": start < len(output)})
         output = longer
     for span, (_, text) in zip(spans, turns):
@@ -102,7 +110,7 @@ _SPAN = pa.struct([("role", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _FORMATTED = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("formatted", pa.string()), ("turns", pa.list_(_SPAN))])
 
 
-def _format_batches(batches: Iterator[pa.RecordBatch], template: ChatTemplate, size: int) -> Iterator[pa.RecordBatch]:
+def _format_batches(batches: Iterator[pa.RecordBatch], template: ChatTemplate, size: int | None) -> Iterator[pa.RecordBatch]:
     nothing = object()
     current, segment, turns = nothing, 0, []
 
@@ -125,7 +133,7 @@ def _format_batches(batches: Iterator[pa.RecordBatch], template: ChatTemplate, s
 
 
 def format_conversations(rows: DataFrame, template: ChatTemplate = INSTRUCTIONS, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """Format conversations, one row for every ``segment_turns`` turns.
+    """Format conversations, one row for every ``segment_turns`` turns, or one row each if the template may change earlier output.
 
     Reads ``conv_id, turn, role, text``. Returns ``conv_id``, ``segment`` (from
     0), ``formatted`` (a conversation's text is that of its segments in order)
@@ -135,13 +143,15 @@ def format_conversations(rows: DataFrame, template: ChatTemplate = INSTRUCTIONS,
     A null ``conv_id`` is a conversation like any other. An empty table gives an
     empty result.
 
-    Rows pass in order, so memory holds one segment however long a conversation
-    is, and comparing prefixes stays linear in its length.
+    Rows pass in order, so with a template that only appends, memory holds one
+    segment however long a conversation is, and comparing prefixes stays linear in
+    its length. Other templates need the whole conversation at every turn.
     """
+    size = segment_turns if template.appends else None
     ordered = rows.select(F.col("conv_id").cast("long").alias("conv_id"), "role", "text", "turn").repartition("conv_id")
     ordered = ordered.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
     turns = "array<struct<role:string,start:long,end:long,text_start:long,text_end:long,rewrites:boolean>>"
-    return ordered.mapInArrow(lambda b: _format_batches(b, template, segment_turns), f"conv_id long, segment long, formatted string, turns {turns}")
+    return ordered.mapInArrow(lambda b: _format_batches(b, template, size), f"conv_id long, segment long, formatted string, turns {turns}")
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:

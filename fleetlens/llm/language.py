@@ -3,7 +3,9 @@
 Bytes are embedded, filters of several widths slide over them, the strongest
 response of each filter feeds a softmax. The network is trained with numpy on
 labelled texts and applied to every text in windows of fixed length, so texts of
-any length cost memory for one block of windows at a time.
+any length cost memory for one block of windows at a time. One more output stands
+for text in none of the languages; it is trained on windows in made-up spellings
+and scripts, so that the chances of all known languages are low for foreign text.
 """
 
 from __future__ import annotations
@@ -23,13 +25,15 @@ from fleetlens.llm.words import blocks, text_bytes
 WINDOW, WIDTHS, EMBEDDED, FILTERS = 252, (2, 3, 4), 8, 12
 OVERLAP = max(WIDTHS) - 1
 UNKNOWN = "und"
+# First letters of Latin extensions, Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, Hiragana, Chinese and Korean.
+SCRIPTS = (0x250, 0x370, 0x400, 0x5D0, 0x620, 0x900, 0xE00, 0x3040, 0x4E00, 0xAC00)
 LEAST_STEPS = 500  # of training, however few texts there are
 _FOUND = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("has_letters", BooleanType())]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights of the network; ``languages`` names its outputs."""
+    """Weights of the network; ``languages`` names its outputs but the last, which stands for none of them."""
 
     languages: list[str]
     embedding: np.ndarray
@@ -39,7 +43,7 @@ class LanguageModel:
     output_bias: np.ndarray
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Chance of each language for windows of bytes, shape ``(n, WINDOW)``."""
+        """Chance of each language, and of none, for windows of bytes, shape ``(n, WINDOW)``."""
         n = len(windows)
         embedded = np.zeros((windows.size + max(WIDTHS), EMBEDDED), np.float32)
         np.take(self.embedding, windows.ravel(), axis=0, out=embedded[: windows.size], mode="clip")
@@ -78,6 +82,24 @@ def _sample_windows(batches: Iterator[pa.RecordBatch], per_row: int) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(windows, pa.binary())], ["lang", "bytes"])
 
 
+def _foreign(window: bytes, random: np.random.Generator) -> bytes:
+    """A window in no language: vowels and consonants exchanged among themselves, letters shuffled, or another script."""
+    kind = random.integers(4)
+    if kind < 2:
+        spelling = bytearray(range(256))
+        for letters in (b"aeiou", b"bcdfghjklmnpqrstvwxyz"):
+            for old, new in zip(letters, random.permutation(list(letters))):
+                spelling[old], spelling[old - 32] = new, new - 32
+        return window.translate(bytes(spelling))
+    if kind == 2:
+        mixed = np.frombuffer(window, np.uint8).copy()
+        letters = np.flatnonzero(mixed > 64)
+        mixed[letters] = random.permutation(mixed[letters])
+        return mixed.tobytes()
+    first, size = random.choice(SCRIPTS), random.choice([30, 60, 500])
+    return "".join(chr(first + x % size) if x else " " for x in random.integers(0, 8 * size, len(window))).encode()[: len(window)]
+
+
 def train_language_model(labelled: DataFrame, rows_per_language: int = 400, windows_per_row: int = 8, epochs: int = 5) -> LanguageModel | None:
     """Fit the network on ``text`` and ``lang`` of at most ``rows_per_language`` rows of each language.
 
@@ -88,9 +110,10 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 400, wind
     # Thinned before the window, so that its input does not grow with the corpus. The counts have one
     # row per language, as the network has one output.
     order = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    counts = rows.groupBy("lang").agg(F.count("lang").alias("n"))
+    # Copies count once, so that they cannot fill a language's sample.
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
     thin = rows.withColumn("order", order).join(F.broadcast(counts), "lang").filter(F.col("order") * F.col("n") < 4 * rows_per_language)
-    usable = thin.filter(F.col("text").rlike(r"\p{L}"))
+    usable = thin.filter(F.col("text").rlike(r"\p{L}")).dropDuplicates(["lang", "text"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
     picked = usable.withColumn("place", place).filter(F.col("place") <= rows_per_language).select("lang", "text")
     sample = picked.mapInArrow(lambda batches: _sample_windows(batches, windows_per_row), "lang string, bytes binary").toArrow()
@@ -99,21 +122,23 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 400, wind
     order = np.lexsort((sample["bytes"].to_numpy(), sample["lang"].to_numpy()))
     sample = sample.take(pa.array(order))
     languages = sorted(set(sample["lang"].to_pylist()))
-    label = np.searchsorted(languages, sample["lang"].to_pylist())
-    windows = np.stack([np.frombuffer(x.ljust(WINDOW, b"\0"), np.uint8) for x in sample["bytes"].to_pylist()])
+    known, random = sample["bytes"].to_pylist(), np.random.default_rng(3)
+    foreign = [_foreign(x, random) for x in known[::3]]
+    label = np.append(np.searchsorted(languages, sample["lang"].to_pylist()), np.full(len(foreign), len(languages)))
+    windows = np.stack([np.frombuffer(x.ljust(WINDOW, b"\0"), np.uint8) for x in known + foreign])
     return _fit(windows, label, languages, epochs)
 
 
 def _fit(windows: np.ndarray, label: np.ndarray, languages: list[str], epochs: int, batch: int = 64, rate: float = 0.01) -> LanguageModel:
     random = np.random.default_rng(7)
     weight = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    pooled = len(WIDTHS) * FILTERS
+    pooled, outputs = len(WIDTHS) * FILTERS, len(languages) + 1
     values = [
         weight(256, EMBEDDED) * 8, *[weight(w * EMBEDDED, FILTERS) for w in WIDTHS],
-        np.zeros(pooled, np.float32), weight(pooled, len(languages)), np.zeros(len(languages), np.float32),
+        np.zeros(pooled, np.float32), weight(pooled, outputs), np.zeros(outputs, np.float32),
     ]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    share = len(label) / (len(languages) * np.bincount(label, minlength=len(languages)))
+    share = len(label) / (outputs * np.bincount(label, minlength=outputs))
     step, batches = 0, max(1, len(windows) // batch)
     for _ in range(max(epochs, LEAST_STEPS // batches)):
         for chosen in np.array_split(random.permutation(len(windows)), batches):
@@ -169,7 +194,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None, at_
         for first, texts in blocks(batch.column(1)):
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             known = lettered & (model is not None)
-            total = np.zeros((len(texts), len(names)))
+            total = np.zeros((len(texts), len(names) + 1))
             if known.any():
                 data, offsets = text_bytes(texts)
                 row, start, end = _window_starts(offsets)
@@ -180,6 +205,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None, at_
                     share = model.probabilities(windows) * inside.sum(axis=1, keepdims=True)
                     np.add.at(total, row[i : i + at_once], share)
                 total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
+            total = total[:, :-1]
             best = total.argmax(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -197,7 +223,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     Reads ``doc_id`` and ``text`` only. Returns one row per row of ``docs``:
     ``doc_id``, ``lang_pred``, ``score`` (the mean chance of that language over
-    the text's windows) and ``has_letters``. A null text or one without letters
+    the text's windows, low if it is in none of the languages) and ``has_letters``. A null text or one without letters
     is ``und`` with score 0, as is every text when ``model`` is None; equal
     chances go to the language that sorts first.
     """

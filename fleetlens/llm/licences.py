@@ -3,11 +3,10 @@
 Wherever a text has a word that licence notices use, the block of words around
 it is compared with each notice: the notice serves as a raw dictionary for
 zstandard, and the better it predicts the block, the smaller the block gets.
-Notices that shrink the block are confirmed when their wording matches up to a few
-differences, none of them in a number or a word that names a licence. Of several,
-the one that explains the most words with the fewest differences counts, then the
-one with the greatest reduction. Marks of comments and lists between the words do not count.
-SPDX tags name their licences themselves.
+The notices are tried in the order of the bytes they save, and the first whose wording
+matches up to a few differences counts, none of them in a number or a word that names
+a licence. Marks of comments and lists between the words do not count. A notice that
+the words before it deny is none. SPDX tags name their licences themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from fleetlens.llm.notices import NAMES, NOTICES
 
 ANCHORS = r"(?i)licen[sc]e|permission|redistribut|unencumbered|waived|cc0"
 SLACK = 0.1  # share of a notice's words that may differ
+DENIALS = frozenset("not never no nor neither cannot isn't aren't wasn't weren't isn’t aren’t wasn’t weren’t".split())
+DENIED_WITHIN = 4  # words before a notice, in the same part of a sentence
 _WORD = re.compile(r"\S*\w\S*")
 _ANCHOR = re.compile(ANCHORS)
 _ITEM = re.compile(r"\W*\w[.)]\W*")
@@ -57,6 +58,15 @@ def _telling(word: str) -> bool:
     return any(c.isdigit() for c in word) or not NAMES.isdisjoint(word.split("-"))
 
 
+def _denied(before: list[str]) -> bool:
+    for word in reversed(before):
+        if word[-1] in ".,;:!?":
+            return False
+        if word.lower() in DENIALS:
+            return True
+    return False
+
+
 class NoticeFinder:
     """Finds notices in texts; ``notices`` maps a licence to its wordings, each with a word that ``ANCHORS`` matches."""
 
@@ -74,7 +84,9 @@ class NoticeFinder:
 
     @staticmethod
     def _knowing(wording: str) -> zstandard.ZstdCompressor:
-        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=3)
+        return zstandard.ZstdCompressor(dict_data=known)
 
     def _differences(self, notice: list[str], filled: list[bool], block: list[str]) -> tuple[int, int] | None:
         """Differing words and the words of the block that the notice covers, or None where a number or name differs."""
@@ -106,27 +118,29 @@ class NoticeFinder:
                 free = next((i for i in range(at, len(words)) if words[i].start() >= end), len(words))
                 yield tag.start(), end, " ".join(expression.split()), 1 - len(self.tag.compress(data)) / len(self.alone.compress(data)), 0
                 continue
-            found = []
-            alone = {}
-            for licence, notice, filled, anchor, compressor in self.notices:
-                begin, most = at - anchor, SLACK * len(notice)
+            candidates, alone = [], {}
+            for number, (_, notice, _, anchor, compressor) in enumerate(self.notices):
+                begin = at - anchor
                 if begin < free:
                     continue
-                end = begin + len(notice) + int(most)
-                block = plain[begin:end]
-                data = " ".join(block).encode()
+                end = begin + len(notice) + int(SLACK * len(notice))
                 if (begin, end) not in alone:
-                    alone[begin, end] = len(self.alone.compress(data))
-                reduction = 1 - len(compressor.compress(data)) / alone[begin, end]
+                    data = " ".join(plain[begin:end]).encode()
+                    alone[begin, end] = data, len(self.alone.compress(data))
+                data, size = alone[begin, end]
+                saved = size - len(compressor.compress(data))
+                if saved > 0:
+                    candidates.append((-saved, number, begin, end, saved / size))
+            for _, number, begin, end, reduction in sorted(candidates):
+                licence, notice, filled, _, _ = self.notices[number]
+                block, most = plain[begin:end], SLACK * len(notice)
                 # A notice with too many words that the block lacks cannot match, which is quicker to see than its differences.
-                if reduction <= 0 or len(set(notice).difference(block)) > most:
-                    continue
-                match = self._differences(notice, filled, block)
+                match = self._differences(notice, filled, block) if len(set(notice).difference(block)) <= most else None
                 if match and match[0] <= most:
-                    found.append((len(notice) - 2 * match[0], reduction, licence, begin, begin + match[1], match[0]))
-            if found:
-                _, reduction, licence, begin, free, differ = max(found)
-                yield words[begin].start(), words[free - 1].end(), licence, reduction, differ
+                    free = begin + match[1]
+                    if not _denied([w.group() for w in words[max(0, begin - DENIED_WITHIN) : begin]]):
+                        yield words[begin].start(), words[free - 1].end(), licence, reduction, match[0]
+                    break
 
 
 @lru_cache(maxsize=4)

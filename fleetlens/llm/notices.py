@@ -24,6 +24,9 @@ def _gnu(kind: str, version: str) -> list[str]:
     return [
         f"This work is licensed under the {name}, version {version}",
         f"Licensed under the {name}, version {version}",
+        *_named(f"{name} v{version}"),
+        f"{name} v{version}",
+        f"{name}, version {version}",
         header,
         f"{{This program}} is free software: {header}, or (at your option) any later version. {{This program}} is distributed in the hope that it will be"
         " useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
@@ -33,11 +36,12 @@ def _gnu(kind: str, version: str) -> list[str]:
 
 
 def _creative_commons(short: str, name: str, version: str, region: str) -> list[str]:
-    return [f"Licensed under CC {short} {version}", f"This work is licensed under a Creative Commons {name} {version} {region} License"]
+    named = f"licensed under a Creative Commons {name} {version} {region} License"
+    return [f"Licensed under CC {short} {version}", named, f"This work is {named}"]
 
 
 def _named(name: str) -> list[str]:
-    return [f"Released under the {name}", f"Licensed under the {name}"]
+    return [f"{granted} under the {name}" for granted in ("Released", "Licensed", "Distributed", "Available")]
 
 
 _BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
@@ -96,6 +100,7 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 NOTICES: dict[str, list[str]] = {
     "0BSD": [f"{_ISC}.{_ISC_DISCLAIMER}"],
     "Apache-2.0": [
+        *_named("Apache License 2.0"),
         _APACHE,
         f"{_APACHE} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the"
@@ -117,7 +122,7 @@ NOTICES: dict[str, list[str]] = {
     "ISC": [*_named("ISC License"), _ISC + _ISC_CONDITION, _ISC + _ISC_CONDITION + _ISC_DISCLAIMER],
     # All BSD licences open like this, so without its clauses a notice does not tell which one it is.
     "LicenseRef-BSD": [_BSD],
-    "MIT": [*_named("MIT License"), _MIT, _MIT + _MIT_RIGHTS + _MIT_CONDITION + _MIT_DISCLAIMER],
+    "MIT": [*_named("MIT License"), "The MIT License (MIT)", _MIT, _MIT + _MIT_RIGHTS + _MIT_CONDITION + _MIT_DISCLAIMER],
     "MIT-0": [f"{_MIT}{_MIT_RIGHTS}.{_MIT_DISCLAIMER}"],
     "MPL-2.0": [
         _MPL, f"{_MPL}. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",

@@ -33,7 +33,9 @@ from fleetlens.llm.words import blocks
 SPACE = "▁"
 UNIGRAM, BYTE_PAIR = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-REMEMBERED_WORDS = 500_000  # about 150 MB in each worker process
+LONGEST_REMEMBERED = 32  # characters; longer words seldom come again, and text without spaces is one word
+REMEMBERED = 10_000_000  # characters and ids of all remembered words, about 200 MB in each worker process
+REMEMBERED_PAIRS = 500_000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -63,16 +65,21 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class _Words(dict):
-    """Segmented words, computed when first met and forgotten together when there are too many."""
+    """Segmented words, computed when first met and forgotten together when they take too much room."""
 
     def __init__(self, segment):
         super().__init__()
         self.segment = segment
+        self.held = 0
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = pieces = self.segment(word)
+        pieces = self.segment(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if self.held >= REMEMBERED:
+                self.clear()
+                self.held = 0
+            self[word] = pieces
+            self.held += len(word) + len(pieces) + 8
         return pieces
 
 
@@ -153,7 +160,7 @@ class PieceEncoder:
                 if joined is not None:
                     time = max(-self.scores[joined], made_a, made_b)
                     apart = apart and not (time < gone_a and time <= gone_b)
-        if len(self.adjacent) >= REMEMBERED_WORDS:
+        if len(self.adjacent) >= REMEMBERED_PAIRS:
             self.adjacent.clear()
         self.adjacent[left, right] = apart
         return apart

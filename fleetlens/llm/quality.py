@@ -108,8 +108,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = 6000, ep
     usable = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
     # No more than `rows` ids are sent to the tasks.
-    labelled = docs.join(F.broadcast(picked), "doc_id")
-    sample = _columns(labelled, "quality").mapInArrow(_input_batches, "quality int, inputs array<int>, values array<float>").toArrow()
+    labelled = _columns(docs, "doc_id").join(F.broadcast(picked), "doc_id").select("quality", "text", "n_chars")
+    sample = labelled.mapInArrow(_input_batches, "quality int, inputs array<int>, values array<float>").toArrow()
     if not sample.num_rows:
         return None
     sample = sample.combine_chunks()

@@ -3,16 +3,18 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from fleetlens.llm.language import identify_language, train_language_model
-from fleetlens.llm.licences import find_licences
+from fleetlens.llm.language import EMBEDDED, FILTERS, WIDTHS, WINDOW, LanguageModel, identify_language, train_language_model
+from fleetlens.llm.licences import NoticeFinder, find_licences
 from fleetlens.llm.lines import remove_repeated_runs
 from fleetlens.llm.minhash import near_duplicates, signatures, weighted_shingles
 from fleetlens.llm.mixing import cycled_weights, mix_sources
-from fleetlens.llm.pieces import PieceEncoder, decode_tokens, encode_texts
+from fleetlens.llm.pieces import PieceEncoder, _Words, decode_tokens, encode_texts
 from fleetlens.llm.quality import score_quality, train_quality_model
 from fleetlens.llm.queries import piece_model
 
@@ -219,8 +221,78 @@ def test_whole_notices_and_tags_name_their_licence(spark):
     assert got == list(enumerate(texts.values()))
 
 
+def test_short_notices_are_found_and_denied_ones_are_not(spark):
+    texts = {
+        "It is licensed under the Apache License 2.0 since May.": ["Apache-2.0"],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+        "Distributed under the MIT License.": ["MIT"],
+        "The MIT License (MIT)": ["MIT"],
+        "Content is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This code is not licensed under the MIT License.": [],
+        "It is not distributed under the GNU General Public License v3.0.": [],
+        "Unless noted, and not before May, licensed under the MIT License.": ["MIT"],
+    }
+    got = {i: [] for i in range(len(texts))}
+    for row in find_licences(docs_of(spark, list(texts))).collect():
+        got[row["doc_id"]].append(row["licence"])
+    assert list(got.values()) == list(texts.values())
+
+
+def test_the_greatest_size_reduction_decides_between_matching_notices():
+    # Both wordings match; the longer one saves more.
+    short, long = "Permission to copy is hereby granted", "Permission to copy is hereby granted to all who keep this very line in place"
+    for notices in ({"short": [short], "long": [long]}, {"long": [long], "short": [short]}):
+        finder = NoticeFinder(notices)
+        assert [found[2] for found in finder.find(f"{long}. Thanks.")] == ["long"]
+        assert [found[2] for found in finder.find(f"{short}. Thanks.")] == ["short"]
+
+
+def test_text_in_other_languages_scores_near_nothing(spark):
+    rng = random.Random(12)
+    # Two made-up languages, each with its own syllables.
+    spoken = {"xa": ["the", "and", "ing", "er", "on", "tha", "re"], "xb": ["und", "ich", "sch", "ein", "ge", "ver", "ach"]}
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(60))
+    rows = [(i, text(spoken[lang]), lang) for i, lang in enumerate(["xa", "xb"] * 60)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    foreign = ["Все люди рождаются свободными и равными", "人人生而自由，在尊严和权利上一律平等", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι", "Minden emberi lény szabadon születik és egyenlő méltósága"]
+    clean = [text(spoken["xa"]), text(spoken["xb"])]
+    scores = [r["score"] for r in identify_language(docs_of(spark, foreign + clean), model).orderBy("doc_id").collect()]
+    assert max(scores[:4]) < 0.005 and min(scores[4:]) > 0.5
+
+
+def test_convolution_matches_plain_loops():
+    random_ = np.random.default_rng(4)
+    draw = lambda *shape: random_.standard_normal(shape).astype(np.float32)
+    filters = [draw(width * EMBEDDED, FILTERS) for width in WIDTHS]
+    pooled = len(WIDTHS) * FILTERS
+    model = LanguageModel(["a", "b"], draw(256, EMBEDDED), filters, draw(pooled), draw(pooled, 3), draw(3))
+    windows = random_.integers(0, 256, (3, WINDOW)).astype(np.uint8)
+    for window, got in zip(windows, model.probabilities(windows)):
+        best = [
+            max(float(model.embedding[window[at : at + width]].ravel() @ kernel[:, f]) for at in range(WINDOW - width + 1))
+            for width, kernel in zip(WIDTHS, filters) for f in range(FILTERS)
+        ]
+        raw = np.maximum(np.array(best) + model.bias, 0) @ model.output + model.output_bias
+        assert got == pytest.approx(np.exp(raw - raw.max()) / np.exp(raw - raw.max()).sum(), abs=1e-4)
+
+
+def test_long_words_are_not_remembered():
+    known = _Words(lambda word: tuple(range(len(word))))
+    assert known["x" * 300] == tuple(range(300)) and not known
+    assert known["word"] == known["word"] == (0, 1, 2, 3) and len(known) == 1
+
+
+def test_quality_is_learned_from_labels_not_from_a_column_of_the_documents(spark):
+    docs = docs_of(spark, ["fine words here", "bad bad bad"] * 10).withColumn("quality", F.lit("x"))
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, train_quality_model(docs, labels)).collect()}
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = docs_of(spark, ["x"]).limit(0)
+    assert identify_language(docs, train_language_model(docs)).count() == 0
+    assert score_quality(docs, train_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))).count() == 0
     assert near_duplicates(docs).count() == remove_repeated_runs(docs).count() == find_licences(docs).count() == 0
     assert mix_sources(docs, cycled_weights(docs, (1,))).count() == encode_texts(docs, piece_model()).count() == 0
 

@@ -93,6 +93,22 @@ def test_conversations_read_back_exactly(spark):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_texts_that_hold_a_place_mark_are_still_learned(spark):
+    rows = [(1, 0, "user", "\ue000text0\ue001"), (1, 1, "assistant", "learned")]
+    got = digest_conversations(format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).first()
+    assert got["loss_chars"] == len("learned")
+
+
+def test_a_rewrite_far_back_is_seen_in_long_conversations(spark):
+    # Made-up template: from 41 turns on, the first turn is left out.
+    short = ChatTemplate(lambda turns, _: "".join(f"<t>{text}" for _, text in (turns if len(turns) <= 40 else turns[1:])), ("<t>",), lambda _: [])
+    rows = spark.createDataFrame([(1, i, "user", f"turn {i}") for i in range(50)], "conv_id long, turn long, role string, text string")
+    found = format_conversations(rows, short).collect()
+    assert len(found) == 1 and found[0]["formatted"] == "".join(f"<t>turn {i}" for i in range(1, 50))
+    assert [i for i, t in enumerate(found[0]["turns"]) if t["rewrites"]] == [40]
+    assert format_conversations(rows.limit(0), short).count() == 0
+
+
 def test_templates_that_rewrite_history_are_reported():
     last_only = ChatTemplate(lambda turns, _: "".join(f"<t>{text if i == len(turns) - 1 else '...'}" for i, (_, text) in enumerate(turns)), ("<t>",), lambda _: [])
     _, spans = locate_turns([("user", "first"), ("assistant", "second")], last_only)
