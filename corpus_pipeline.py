@@ -15,7 +15,8 @@ from fleetlens.llm.queries import piece_model
 from fleetlens.llm.storage import stored
 from fleetlens.session import configure
 
-LEAST_LANGUAGE_SCORE = 0.3
+# Text in a language or script that is not among the learned ones scores near 0, short clean text seldom under 0.01.
+LEAST_LANGUAGE_SCORE = 0.005
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
