@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.payload import json_number_or_signed_digits, json_signed_digits, json_string, json_text, may_contain, parse_payload
 from fleetlens.functions.time import ts_lit
-from fleetlens.operators.logs import of_type
+from fleetlens.operators.logs import LOG_COLUMNS
 from fleetlens.operators.sequence import with_position
 
 TIMING_FETCH = 100_000
@@ -118,6 +118,21 @@ def benchmark_intervals(markers: DataFrame) -> DataFrame:
     )
 
 
+def _samples_inside(logs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Profiling logs strictly inside steps of their node, with the payload ``v``; one row for each step a log lies in.
+
+    ``steps(peer_connection_id, start_at, end_at, ...)`` are cut by the hour, so a
+    log meets only those of its own hour, and only logs inside one are parsed.
+    """
+    hour = lambda time: F.date_trunc("hour", time)
+    hours = F.sequence(hour("start_at"), hour("end_at"), F.expr("interval 1 hour"))
+    steps = steps.filter(F.col("start_at") < F.col("end_at")).withColumn("hour", F.explode(hours))
+    candidates = logs.filter(may_contain("logs", "tracing.profiling")).select(*LOG_COLUMNS, hour("created_at").alias("hour"))
+    inside = (F.col("created_at") > F.col("start_at")) & (F.col("created_at") < F.col("end_at"))
+    found = candidates.join(steps, ["peer_connection_id", "hour"]).filter(inside)
+    return found.withColumn("v", parse_payload("logs")).filter(json_text("v", "$.msg") == "tracing.profiling").drop("logs", "hour")
+
+
 def benchmark_timings(
     runs: DataFrame,
     markers: DataFrame,
@@ -127,24 +142,15 @@ def benchmark_timings(
 ) -> DataFrame:
     """Profiling logs of the run's node strictly inside each closed interval.
 
-    The interval join is an equi-join on the connection id plus a range
-    condition, so each log meets only the intervals of its own node. At most
-    ``limit`` newest logs per interval; ``time_ms = time / 1e6``.
+    At most ``limit`` newest logs per interval; ``time_ms = time / 1e6``.
     """
     intervals = benchmark_intervals(markers).filter(F.col("end_id").isNotNull())
     spans = intervals.join(_run_connections(runs, connections), "benchmark_id").select(
         "start_id", "benchmark_id", "start_at", "end_at", "peer_connection_id"
     )
-    samples = of_type(logs, "tracing.profiling")
-    joined = samples.join(
-        spans,
-        (samples["peer_connection_id"] == spans["peer_connection_id"])
-        & (samples["created_at"] > spans["start_at"])
-        & (samples["created_at"] < spans["end_at"]),
-    )
     order = Window.partitionBy("start_id").orderBy(F.desc("created_at"), F.desc("id"))
     return (
-        joined.select(
+        _samples_inside(logs, spans).select(
             "start_id",
             "benchmark_id",
             "id",
@@ -202,16 +208,13 @@ def benchmark_comparison(runs: DataFrame, markers: DataFrame, logs: DataFrame, c
 
     Compares with the latest earlier run, of any node, that has timings for the
     same step and span; without one, the ``previous`` columns and ``change``
-    are null. A log inside several intervals of a step counts once. Logs meet
-    the steps of their own node first, and only those inside are parsed.
+    are null. A log inside several intervals of a step counts once.
     """
     steps = benchmark_intervals(markers).filter("end_id is not null").withColumnRenamed("name", "step")
     steps = steps.join(_run_connections(runs, connections), "benchmark_id").select(
-        F.col("peer_connection_id").alias("step_connection"), "benchmark_id", "step", "start_at", "end_at"
+        "peer_connection_id", "benchmark_id", "step", "start_at", "end_at"
     )
-    inside = (F.col("peer_connection_id") == F.col("step_connection")) & (F.col("created_at") > F.col("start_at")) & (F.col("created_at") < F.col("end_at"))
-    found = logs.filter(may_contain("logs", "tracing.profiling")).join(steps, inside)
-    samples = found.select("benchmark_id", "step", "id", parse_payload("logs").alias("v")).filter(json_text("v", "$.msg") == "tracing.profiling").select(
+    samples = _samples_inside(logs, steps).select(
         "benchmark_id", "step", "id", json_string("v", "$.target").alias("target"), json_string("v", "$.name").alias("name"),
         json_signed_digits("v", "$.time").alias("time"),
     )
