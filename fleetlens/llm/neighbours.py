@@ -7,8 +7,9 @@ every table in the order of its chance to find a neighbour there, and all
 vectors met are ranked by their exact inner product.
 
 Projections are added as the table grows, so cells keep their size. Cells that
-share their last slots lie in one part, which a query reaches as one row with
-the list of its cells there. A bounded sample fixes how far neighbours stray along
+share their last slots lie in one of a few parts, which a query reaches as one row
+with the list of its cells there. Queries wait in memory, vectors pass by, and only
+the best of a whole part are returned, however large it is. A bounded sample fixes how far neighbours stray along
 a projection and how many cells a query must visit; every vector is indexed.
 """
 
@@ -27,12 +28,13 @@ from fleetlens.llm.storage import stored
 from fleetlens.llm.vectors import matrix, usable
 
 TABLES, SLOTS = 2, 3
-INNER = SLOTS**4  # cells in a part
-# Up to SLOTS ** 10 cells a table, whose sizes every task knows; beyond 250 million vectors parts have more blocks instead.
-MOST_PROJECTIONS = 10
+PARTS = SLOTS**2  # of each table
+IN_CELL = 64  # vectors expected in a cell
+MOST_PROJECTIONS = 10  # so that every task can know the sizes of all cells; beyond 3.8 million vectors cells grow
 SAMPLE_ROWS, SAMPLE_QUERIES = 4096, 256
 RECALL = 0.95
-BLOCK = 4096
+QUERY_BLOCK, VECTOR_BLOCK = 2048, 2**18  # that meet in a task
+PASSING = 2048  # vectors compared at once
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,7 @@ def fit_index(sample: np.ndarray, length: float, k: int, rows: int) -> CellIndex
     As many cells are visited as find RECALL of the sample's own neighbours.
     """
     random = np.random.default_rng(11)
-    outer = max(0, round(math.log(rows / BLOCK, SLOTS)))
-    projections = min(MOST_PROJECTIONS, outer + round(math.log(INNER, SLOTS)))
+    projections = min(MOST_PROJECTIONS, max(3, round(math.log(rows / IN_CELL, SLOTS))))
     lines = random.standard_normal((sample.shape[1] + 1, TABLES * projections))
     index = CellIndex(length, lines, np.zeros((lines.shape[1], SLOTS - 1)))
     placed = index.projected(sample, True)
@@ -121,74 +122,89 @@ _PLACED = "vec_id long, embedding array<float>, part long, cells binary"
 
 def _place(batches: Iterator[pa.RecordBatch], index: CellIndex, queries: bool) -> Iterator[pa.RecordBatch]:
     """One row for each part that a vector lies in or a query visits, with its cells there as bits."""
-    at_once = max(1, 2**21 // index.cells_per_table) if queries else BLOCK
-    one = np.packbits(np.eye(INNER, dtype=bool), axis=1)
+    inner = index.cells_per_table // PARTS
+    at_once = max(1, 2**21 // index.cells_per_table) if queries else PASSING
     for batch in batches:
         for start in range(0, batch.num_rows, at_once):
             rows = batch.slice(start, at_once)
             vectors = matrix(rows.column(1))
             if queries:
-                visited = index.visited(vectors).reshape(len(vectors), -1, INNER)
+                visited = index.visited(vectors).reshape(len(vectors), -1, inner)
                 row, part = np.nonzero(visited.any(axis=2))
                 bits = np.packbits(visited[row, part], axis=1)
             else:
                 cells = (index.cells(vectors) + np.arange(TABLES) * index.cells_per_table).ravel()
-                row, part, bits = np.arange(len(cells)) // TABLES, cells // INNER, one[cells % INNER]
+                row, part = np.arange(len(cells)) // TABLES, cells // inner
+                bits = np.packbits(np.arange(inner) == (cells % inner)[:, None], axis=1)
             taken = rows.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(part), pa.array([x.tobytes() for x in bits], pa.binary())], ["vec_id", "embedding", "part", "cells"])
 
 
 def _bits(column: pa.Array) -> np.ndarray:
     """Which cells of its part each row names."""
-    return np.unpackbits(np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1), axis=1, count=INNER).astype(bool)
+    return np.unpackbits(np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1), axis=1).astype(bool)
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """In each part the indexed vectors come first; queries then pass by in small groups."""
-    current, held, ids, vectors, cells = None, [], None, None, None
+    """In each part the queries come first; vectors then pass by in the order of their cells."""
+    current, asked, queries, best = None, [], None, None
+
+    def found() -> pa.RecordBatch:
+        row, ids, score = best
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries[0][row], ids, score)], ["query_id", "vec_id", "score"])
+
     for batch in batches:
-        part, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-        change = np.flatnonzero((part[1:] != part[:-1]) | (asks[1:] != asks[:-1])) + 1
+        part, passing = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        change = np.flatnonzero((part[1:] != part[:-1]) | (passing[1:] != passing[:-1])) + 1
         start = 0
-        for end in [*change, len(part)]:
+        for end in [*change, len(part)] if len(part) else []:
             rows = batch.slice(start, end - start)
             if part[start] != current:
-                current, held, vectors = part[start], [], None
-            if not asks[start]:
-                held.append(rows)
-            elif held:
-                if vectors is None:
-                    index = pa.Table.from_batches(held).combine_chunks()
-                    cells = _bits(index["cells"].combine_chunks()).argmax(axis=1)
-                    order = np.argsort(cells, kind="stable")
-                    cells, ids, vectors = cells[order], index["vec_id"].to_numpy()[order], matrix(index["embedding"].combine_chunks())[order]
-                for low in range(0, rows.num_rows, 256):
-                    yield _nearest(rows.slice(low, 256), ids, vectors, cells, k)
+                if best:
+                    yield found()
+                current, asked, queries, best = part[start], [], None, None
+            if not passing[start]:
+                asked.append(rows)
+            elif asked:
+                if queries is None:
+                    table = pa.Table.from_batches(asked).combine_chunks()
+                    queries = table["vec_id"].to_numpy(), matrix(table["embedding"].combine_chunks()), _bits(table["cells"].combine_chunks())
+                for low in range(0, rows.num_rows, PASSING):
+                    better = _nearest(queries, rows.slice(low, PASSING), k)
+                    if best:
+                        both = [np.concatenate(x) for x in zip(best, better)]
+                        kept = _first(*both, k)
+                        better = tuple(x[kept] for x in both)
+                    best = better
             start = end
+    if best:
+        yield found()
+
 
+def _first(row: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` greatest scores of each row stand, ties by id."""
+    order = np.lexsort((ids, -score, row))
+    row = row[order]
+    return order[np.arange(len(row)) - np.searchsorted(row, row) < k]
 
-def _nearest(rows: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int) -> pa.RecordBatch:
-    """The best ``k`` vectors of the cells that each query visits; vectors lie in the order of their ``cells``."""
-    query_ids, queries, visited = rows.column(2).to_numpy(), matrix(rows.column(3)), _bits(rows.column(4))
-    # Matrix products may differ in the last digits between equal vectors; rounding lets ties go to the smaller id.
-    scale = np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max() + 1e-300
-    product = np.full((len(queries), len(ids)), -np.inf)
+
+def _nearest(queries: tuple[np.ndarray, np.ndarray, np.ndarray], rows: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query the best ``k`` of some vectors in cells that it visits: the query's place, the vector's id and the score."""
+    query_ids, asked, visited = queries
+    ids, vectors, cells = rows.column(2).to_numpy(), matrix(rows.column(3)), _bits(rows.column(4)).argmax(axis=1)
+    # Matrix products may differ in the last digits between equal vectors; rounding keeps all that tie with the last one.
+    scale = np.abs(asked).sum(axis=1, keepdims=True) * np.abs(vectors).max() + 1e-300
+    product = np.full((len(asked), len(ids)), -np.inf)
     starts = np.flatnonzero(np.diff(cells, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(cells)]):
         here = np.flatnonzero(visited[:, cells[start]])
-        product[here, start:end] = np.round(queries[here] @ vectors[start:end].T / scale[here], 13)
+        product[here, start:end] = np.round(asked[here] @ vectors[start:end].T / scale[here], 13)
     product[query_ids[:, None] == ids] = -np.inf
-    if len(ids) > 4 * k:
-        least = -np.partition(-product, k - 1, axis=1)[:, k - 1 : k]
-        row, column = np.nonzero((product >= least) & (product > -np.inf))
-    else:
-        row, column = np.nonzero(product > -np.inf)
-    order = np.lexsort((ids[column], -product[row, column], row))
-    row, column = row[order], column[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    row, column = row[place < k], column[place < k]
-    score = (queries[row] * vectors[column]).sum(axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[row], ids[column], score)], ["query_id", "vec_id", "score"])
+    least = -np.partition(-product, k - 1, axis=1)[:, k - 1 : k] if len(ids) > k else -np.inf
+    row, column = np.nonzero((product >= least) & (product > -np.inf))
+    kept = _first(row, ids[column], product[row, column], k)
+    row, column = row[kept], column[kept]
+    return row, ids[column], (asked[row] * vectors[column]).sum(axis=1)
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -217,20 +233,24 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
 
     indexed = rows.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(lambda b: _place(b, index, False), _PLACED)
     counts = stored(indexed.groupBy("part", "cells").count(), "cell-sizes")
-    first = counts.filter(F.col("part") < index.cells_per_table // INNER).toArrow()
+    first = counts.filter(F.col("part") < PARTS).toArrow()
     sizes = np.zeros(index.cells_per_table, np.int64)
-    sizes[first["part"].to_numpy() * INNER + _bits(first["cells"].combine_chunks()).argmax(axis=1)] = first["count"].to_numpy()
+    sizes[first["part"].to_numpy() * (index.cells_per_table // PARTS) + _bits(first["cells"].combine_chunks()).argmax(axis=1)] = first["count"].to_numpy()
     # A query meets k others in the first table alone, or all there are.
     index = replace(index, sizes=sizes, wanted=k + 1)
     asked = rows.filter("asks").select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(lambda b: _place(b, index, True), _PLACED)
-    # There are at most TABLES * SLOTS ** MOST_PROJECTIONS / INNER parts, so their sizes can go to every task.
-    blocks = F.broadcast(counts.groupBy("part").agg(F.ceil(F.sum("count") / BLOCK).alias("blocks")))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = lambda asks, block: ["part", block.alias("block"), F.lit(asks).alias("asks"), "vec_id", "embedding", "cells"]
-    met = indexed.join(blocks, "part").select(*columns(False, own)).union(asked.join(blocks, "part").select(*columns(True, every)))
-    met = met.select((F.col("block") * (TABLES * index.cells_per_table // INNER) + F.col("part")).alias("part"), "asks", "vec_id", "embedding", "cells")
-    found = met.repartition("part").sortWithinPartitions("part", "asks", "vec_id").mapInArrow(
+    # There are TABLES * PARTS parts, so their sizes can go to every task.
+    blocks = F.broadcast(counts.groupBy("part").agg(F.ceil(F.sum("count") / VECTOR_BLOCK).alias("blocks")))
+    groups = F.lit(max(1, -(-rows.filter("asks").count() // QUERY_BLOCK)))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))
+    indexed = indexed.join(blocks, "part").withColumn("block", own(F.col("blocks"))).withColumn("group", every(groups))
+    asked = asked.join(blocks, "part").withColumn("group", own(groups)).withColumn("block", every(F.col("blocks")))
+    part = ((F.col("group") * 2**24 + F.col("block")) * (TABLES * PARTS) + F.col("part")).alias("part")
+    met = asked.select(part, F.lit(False).alias("passing"), "vec_id", "embedding", "cells").union(
+        indexed.select(part, F.lit(True).alias("passing"), "vec_id", "embedding", "cells")
+    )
+    found = met.repartition("part").sortWithinPartitions("part", "passing", "cells", "vec_id").mapInArrow(
         lambda b: _search(b, k), "query_id long, vec_id long, score double"
     )
     # A vector can be met once in each table.
